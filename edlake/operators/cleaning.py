@@ -113,10 +113,11 @@ def _outside(c: Column, bounds: tuple[float | None, float | None]) -> Column:
     return c.isNotNull() & cond
 
 
-def rejection_reasons(age: Column = F.col("age"), wait: Column = F.col("wait_time_minutes"),
-                      satisfaction: Column = F.col("satisfaction_score")) -> Column:
+def rejection_reasons(age: str = "age", wait: str = "wait_time_minutes",
+                      satisfaction: str = "satisfaction_score") -> Column:
     """Array of 'age', 'wait', 'satisfaction' for each failing range check;
     NULL never fails."""
+    age, wait, satisfaction = F.col(age), F.col(wait), F.col(satisfaction)
     return F.filter(
         F.array(
             F.when(_outside(age, AGE_RANGE), F.lit("age")),

@@ -28,10 +28,10 @@ def threshold_prediction(df: DataFrame, score: str = "score", threshold: float =
     return df.withColumn(out, F.when(F.col(score) >= threshold, 1).otherwise(0))
 
 
-def stand_in_score(wait: Column = F.col("wait_time_minutes")) -> Column:
+def stand_in_score(wait: str = "wait_time_minutes") -> Column:
     """A model-free score from the wait time: min(wait, 100) / 100, NULL
     wait taken as 0. Used to check the metrics without a fitted model."""
-    return F.least(F.coalesce(wait.cast("double"), F.lit(0.0)), F.lit(100.0)) / 100.0
+    return F.least(F.coalesce(F.col(wait).cast("double"), F.lit(0.0)), F.lit(100.0)) / 100.0
 
 
 def confusion_counts(df: DataFrame, label: str = "admitted", prediction: str = "prediction") -> DataFrame:
