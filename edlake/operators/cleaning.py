@@ -174,6 +174,20 @@ def clean_encounters(scan: DataFrame, manifest: DataFrame, missing_label: str |
     return silver_from_deduplicated(deduplicated_rows(scan, manifest, formats), missing_label)
 
 
+def silver_values(scan: DataFrame, missing_label: str | None = "nan",
+                  formats: Sequence[str] = TIMESTAMP_FORMATS) -> DataFrame:
+    """Silver-shaped rows *before* deduplication (copies kept).
+
+    Deduplication keeps at least one copy of every group and the range
+    filter only reads grouped columns, so the set of distinct values of any
+    silver column is the same here as in silver. Dimensions built from
+    distinct values therefore read these rows and skip the deduplication
+    shuffle; counts must still come from silver.
+    """
+    rows = map_admission_flag(coerce_numeric(derive_event_time(parse_merged(scan, formats), formats)))
+    return trim_categoricals(rows.where(in_range()), missing_label)
+
+
 def range_rejects(scan: DataFrame, manifest: DataFrame,
                   formats: Sequence[str] = TIMESTAMP_FORMATS) -> DataFrame:
     """Deduplicated rows the range filter drops, with the reasons."""

@@ -54,13 +54,19 @@ class EncounterData:
     def silver(self) -> DataFrame:
         return cleaning.silver_from_deduplicated(self.deduplicated, self.missing_label)
 
+    @cached_property
+    def silver_values(self) -> DataFrame:
+        """Silver-shaped rows before deduplication: the same distinct values
+        as silver, without the deduplication shuffle."""
+        return cleaning.silver_values(self.scan, self.missing_label)
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        return warehouse.dim_date(self.silver)
+        return warehouse.dim_date(self.silver_values)
 
     @cached_property
     def dim_department(self) -> DataFrame:
-        return warehouse.dim_department(self.silver)
+        return warehouse.dim_department(self.silver_values)
 
     @cached_property
     def fact(self) -> DataFrame:
