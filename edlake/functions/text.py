@@ -27,8 +27,15 @@ NEGATIVE_FLAGS: tuple[str, ...] = ("not admission", "0", "false", "no")
 # exponent. Rejects hex floats, type suffixes (12d, 3f), inf and NaN.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Leading or trailing Unicode whitespace (tabs, no-break spaces included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space
+# and ideographic space.
+UNICODE_SPACES = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _ANY_SPACE_RUN = r"(?U)\s+"
 
 
@@ -43,8 +50,9 @@ def na_to_null(c: str | Column, tokens: Sequence[str] = NA_TOKENS) -> Column:
 
 
 def unicode_trim(c: str | Column) -> Column:
-    """Strip leading and trailing Unicode whitespace; keeps case and inner text."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    """Strip leading and trailing Unicode whitespace; keeps case and inner
+    text. A character-set trim, much cheaper than a Unicode regex."""
+    return F.trim(col_of(c), F.lit(UNICODE_SPACES))
 
 
 def name_key(c: str | Column) -> Column:

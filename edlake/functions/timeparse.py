@@ -18,6 +18,40 @@ TIMESTAMP_FORMATS: tuple[str, ...] = (
 )
 
 
+def shape_of(fmt: str) -> str:
+    """A regular expression every text that ``fmt`` accepts matches (digit
+    counts are left open, so it never rejects what the parser accepts).
+
+    Tried before the parse, it skips formats that cannot fit, which spares
+    the parser a thrown and caught exception per failed attempt. Covers
+    the pattern letters y, M, d, H, h, m, s and a; other characters must
+    appear literally.
+    """
+    out, i = [], 0
+    while i < len(fmt):
+        ch = fmt[i]
+        j = i
+        while j < len(fmt) and fmt[j] == ch:
+            j += 1
+        run = j - i
+        if ch == "y":
+            out.append(r"[+-]?[0-9]+")
+        elif ch in "MdHhms":
+            out.append(r"[0-9]+")
+        elif ch == "a":
+            out.append(r"[AaPp][Mm]")
+        elif ch.isalpha():
+            raise ValueError(f"pattern letter {ch!r} has no shape")
+        else:
+            out.append(re_escape(ch * run))
+        i = j
+    return "^" + "".join(out) + "$"
+
+
+def re_escape(text: str) -> str:
+    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch for ch in text)
+
+
 def parse_wall_clock(c: str | Column, formats: Sequence[str] = TIMESTAMP_FORMATS) -> Column:
     """Parse text into ``timestamp_ntz``; text that fits no format, or names
     an impossible date, gives NULL.
@@ -28,7 +62,7 @@ def parse_wall_clock(c: str | Column, formats: Sequence[str] = TIMESTAMP_FORMATS
     :func:`edlake.config.prepare_session` pins it to UTC.
     """
     c = col_of(c)
-    attempts = [F.try_to_timestamp(c, F.lit(f)) for f in formats]
+    attempts = [F.when(c.rlike(shape_of(f)), F.try_to_timestamp(c, F.lit(f))) for f in formats]
     return F.coalesce(*attempts).cast("timestamp_ntz")
 
 

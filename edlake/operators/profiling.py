@@ -72,16 +72,35 @@ def lag_seconds(later: str, earlier: str) -> F.Column:
 def late_arrival_profile(silver: DataFrame, manifest: DataFrame,
                          late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per event date: rows, rows landing over a week late, the largest and
-    the lower median delivery lag in seconds."""
+    the exact lower median (smaller middle value for an even count) of the
+    delivery lag in seconds.
+
+    Rows are first counted per (date, lag); every figure then comes from
+    one sort-based window pass per date over distinct lags, which spills
+    rather than holding a large hash map, and the cleaned rows are read
+    once.
+    """
     timed = silver.where(F.col("event_date").isNotNull()).select("source_file", "event_date", "event_datetime")
     lagged = timed.join(manifest.select("source_file", "received_at"), "source_file").select(
         "event_date", lag_seconds("received_at", "event_datetime").alias("lag")
     )
-    return lagged.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("encounters"),
-        F.count(F.when(F.col("lag") > late_after_seconds, 1)).alias("late_rows"),
-        F.max("lag").alias("max_lag_seconds"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").cast("bigint").alias("median_lag_seconds"),
+    counts = lagged.groupBy("event_date", "lag").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy("event_date").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("event_date")
+    ranked = counts.select(
+        "event_date", "lag", "_c",
+        F.sum("_c").over(running).alias("_cum"),
+        F.sum("_c").over(whole).alias("_n"),
+        F.sum(F.when(F.col("lag") > late_after_seconds, F.col("_c")).otherwise(0)).over(whole).alias("_late"),
+        F.max("lag").over(whole).alias("_max"),
+    )
+    middle = F.floor((F.col("_n") + 1) / 2)
+    return ranked.where((F.col("_cum") >= middle) & (F.col("_cum") - F.col("_c") < middle)).select(
+        "event_date",
+        F.col("_n").cast("bigint").alias("encounters"),
+        F.col("_late").cast("bigint").alias("late_rows"),
+        F.col("_max").cast("bigint").alias("max_lag_seconds"),
+        F.col("lag").cast("bigint").alias("median_lag_seconds"),
     )
 
 
@@ -106,30 +125,49 @@ def null_profile(silver: DataFrame) -> DataFrame:
     )
 
 
+def _value_at(pos_col: str) -> F.Column:
+    """The value at 0-based sorted position ``pos_col`` of a group, from
+    rows of (value, count, running count)."""
+    k = F.col(pos_col)
+    return F.max(F.when((F.col("_cum") - F.col("_c") <= k) & (k < F.col("_cum")), F.col("_v")))
+
+
 def box_stats(df: DataFrame, value: str = "wait_time_minutes", group: str = "admitted") -> DataFrame:
-    """Box-plot statistics per group: n, quartiles (linear interpolation),
-    whiskers (furthest values within 1.5 IQR, never inside the box) and the
-    outlier count. NULL values and groups are left out.
+    """Box-plot statistics per group: n, quartiles (linear interpolation at
+    p(n-1)), whiskers (furthest values within 1.5 IQR, never inside the
+    box) and the outlier count. NULL values and groups are left out.
 
-    Two passes: exact quartiles per group, then one pass over the rows
-    joined to the per-group fences (one row per group, broadcast).
+    Everything comes from counts per (group, value): the rows are read
+    once, and later steps see one row per distinct value, so a group with
+    most of the rows costs no more than its number of distinct values.
     """
-    rows = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, value)
-    q = rows.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"),
-    ).select(group, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    q = q.withColumn("_lo_fence", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "_hi_fence", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    )
-    v = F.col(value)
+    rows = df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+    counts = rows.groupBy(group, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(group).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(group)
+    ranked = counts.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        ranked = ranked.withColumn(f"_{name}_pos", pos).withColumn(f"_{name}_lo", F.floor(pos)).withColumn(
+            f"_{name}_hi", F.ceil(pos))
+    aggs = [F.first("_n").alias("n")]
+    for name in ("q1", "median", "q3"):
+        aggs += [F.first(f"_{name}_pos").alias(f"_{name}_pos"), F.first(f"_{name}_lo").alias(f"_{name}_lo"),
+                 _value_at(f"_{name}_lo").alias(f"_{name}_vlo"), _value_at(f"_{name}_hi").alias(f"_{name}_vhi")]
+    q = ranked.groupBy(group).agg(*aggs)
+    for name in ("q1", "median", "q3"):
+        q = q.withColumn(name, F.col(f"_{name}_vlo") + (F.col(f"_{name}_pos") - F.col(f"_{name}_lo"))
+                         * (F.col(f"_{name}_vhi") - F.col(f"_{name}_vlo")))
+    q = q.select(group, "n", "q1", "median", "q3").withColumn(
+        "_lo_fence", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
+    ).withColumn("_hi_fence", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
+    v = F.col("_v")
     # A value is below whisker_low exactly when it is below the low fence
-    # (no value lies between the two), and likewise on the high side, so
-    # whiskers and outliers come from one pass.
-    w = rows.join(q.select(group, "_lo_fence", "_hi_fence"), group).groupBy(group).agg(
+    # (no value lies between the two), and likewise on the high side.
+    w = counts.join(q.select(group, "_lo_fence", "_hi_fence"), group).groupBy(group).agg(
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("_low"),
         F.max(F.when(v <= F.col("_hi_fence"), v)).alias("_high"),
-        F.count(F.when((v < F.col("_lo_fence")) | (v > F.col("_hi_fence")), 1)).alias("outliers"),
+        F.sum(F.when((v < F.col("_lo_fence")) | (v > F.col("_hi_fence")), F.col("_c")).otherwise(0)).alias("outliers"),
     )
     return q.join(w, group).select(
         F.col(group), F.col("n").cast("bigint"), "q1", "median", "q3",

@@ -96,9 +96,21 @@ class UnknownReport(KeyError):
     pass
 
 
+# Names under which report SQL sees the gold tables.
+GOLD_VIEWS = {"daily": "gold_daily_volume", "department_waits": "gold_department_waits"}
+
+
+def register_views(tables: Mapping[str, DataFrame], names: Mapping[str, str] = GOLD_VIEWS) -> None:
+    """Expose each table as a temporary view under its view name."""
+    for key, df in tables.items():
+        df.createOrReplaceTempView(names.get(key, key))
+
+
 class ReportRegistry:
-    """Name -> report. A report is a function of the gold tables
-    (``daily``, ``department_waits``); adding a report is one entry."""
+    """Name -> report. A report is either a function of the gold tables
+    (``daily``, ``department_waits``) or Spark SQL text over their views
+    (``gold_daily_volume``, ``gold_department_waits``); adding a report is
+    one entry."""
 
     def __init__(self) -> None:
         self._reports: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {}
@@ -106,6 +118,12 @@ class ReportRegistry:
     def register(self, name: str, report: Callable[[Mapping[str, DataFrame]], DataFrame]) -> None:
         self._reports[name] = report
 
+    def register_sql(self, name: str, sql: str) -> None:
+        def run(gold: Mapping[str, DataFrame]) -> DataFrame:
+            register_views(gold)
+            return next(iter(gold.values())).sparkSession.sql(sql)
+        self._reports[name] = run
+
     def names(self) -> list[str]:
         return sorted(self._reports)
 
@@ -121,6 +139,18 @@ REPORTS = ReportRegistry()
 REPORTS.register("daily_volume", lambda gold: daily_volume(gold["daily"]))
 REPORTS.register("department_metrics", lambda gold: department_metrics(gold["department_waits"]))
 
+# The same two published reports as SQL text, for callers who keep their
+# reports as SQL; register_sql adds more.
+SQL_REPORTS = ReportRegistry()
+SQL_REPORTS.register_sql("daily_volume", """
+    SELECT event_date, total_encounters, avg_wait_time_minutes, admission_rate
+    FROM gold_daily_volume
+    ORDER BY event_date ASC NULLS LAST""")
+SQL_REPORTS.register_sql("department_metrics", """
+    SELECT department, total_encounters, avg_wait_time_minutes, admission_rate
+    FROM gold_department_waits
+    ORDER BY total_encounters DESC, department ASC""")
+
 
 def named_report(gold: Mapping[str, DataFrame], name: str = "daily_volume",
                  registry: ReportRegistry = REPORTS) -> DataFrame:

@@ -19,8 +19,9 @@ from edlake.plans.context import EncounterData
 from edlake.plans.incremental import IncrementalSilver
 from edlake.sources.sinks import overwrite_parquet, read_parquet
 
-# Files per batch of the incremental loaders when run as a whole job.
-INCREMENTAL_BATCH_FILES = 4
+# Number of delivery-ordered batches the incremental loaders split the
+# files into when run as a whole job (the loaders accept any batch size).
+INCREMENTAL_BATCHES = 4
 
 
 def _data(spark: SparkSession, data_dir: str) -> EncounterData:
@@ -171,7 +172,8 @@ def request_volume_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
 def _incremental(spark: SparkSession, data_dir: str, keep_daily: bool) -> IncrementalSilver:
     data = _data(spark, data_dir)
     loader = IncrementalSilver(spark, config.run_folder(spark, data_dir, "incremental"), keep_daily=keep_daily)
-    loader.run(data.intake_files, data.encounter_intake, INCREMENTAL_BATCH_FILES)
+    files = data.intake_files.count()
+    loader.run(data.intake_files, data.encounter_intake, max(1, -(-files // INCREMENTAL_BATCHES)))
     return loader
 
 

@@ -60,12 +60,17 @@ class ModelLayout:
         return f"{self.root}/_complete"
 
 
+# Version of the stored model layout; a change of pipeline stages bumps it so
+# that a model stored by older code is never loaded.
+MODEL_FORMAT = "v1"
+
+
 def admission_layout(spark: SparkSession, data_dir: str) -> ModelLayout:
-    return ModelLayout(f"{config.dataset_root(spark, data_dir)}/models/admission")
+    return ModelLayout(f"{config.dataset_root(spark, data_dir)}/models/admission-{MODEL_FORMAT}")
 
 
 def comparison_layout(spark: SparkSession, data_dir: str) -> ModelLayout:
-    return ModelLayout(f"{config.dataset_root(spark, data_dir)}/models/comparison")
+    return ModelLayout(f"{config.dataset_root(spark, data_dir)}/models/comparison-{MODEL_FORMAT}")
 
 
 def _is_complete(spark: SparkSession, layout: ModelLayout) -> bool:

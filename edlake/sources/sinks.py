@@ -18,3 +18,10 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def parquet_view(spark: SparkSession, path: str, name: str, schema=None) -> DataFrame:
+    """Scan a Parquet table and expose it to Spark SQL as view ``name``."""
+    df = read_parquet(spark, path, schema)
+    df.createOrReplaceTempView(name)
+    return df

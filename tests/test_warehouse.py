@@ -58,6 +58,21 @@ def test_named_report(spark, f2):
             catalog.named_report(spark, f2, bad)
 
 
+def test_sql_reports_match_dataframe_reports(spark, f2):
+    from edlake.operators.reports import SQL_REPORTS
+    gold = EncounterData(spark, f2).gold()
+    for name in ("daily_volume", "department_metrics"):
+        assert [tuple(r) for r in SQL_REPORTS.run(name, gold).collect()] == \
+            [tuple(r) for r in catalog.named_report(spark, f2, name).collect()]
+
+
+def test_parquet_view(spark, f2, scratch):
+    from edlake.sources.sinks import overwrite_parquet, parquet_view
+    silver = EncounterData(spark, f2).silver
+    parquet_view(spark, overwrite_parquet(silver, f"{scratch}/silver"), "silver_encounters")
+    assert spark.sql("SELECT count(*) AS n FROM silver_encounters").collect()[0]["n"] == 7
+
+
 def test_gold_rebuild_is_repeatable(spark, f2, scratch):
     silver = EncounterData(spark, f2).silver
     first = {r["table_name"]: r["row_count"] for r in jobs.rebuild_gold(spark, silver, f"{scratch}/gold").collect()}
