@@ -14,7 +14,7 @@ from edlake import config, schemas
 from edlake.operators import cleaning, profiling, reports, warehouse
 from edlake.plans import jobs
 from edlake.plans.context import EncounterData
-from edlake.sources.sinks import read_parquet
+from edlake.sources.sinks import overwrite_parquet, read_parquet
 
 
 def _data(spark: SparkSession, data_dir: str, missing_label: str | None = "nan") -> EncounterData:
@@ -24,7 +24,12 @@ def _data(spark: SparkSession, data_dir: str, missing_label: str | None = "nan")
 # Intake and cleaning -----------------------------------------------------
 
 def validate_intake_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _data(spark, data_dir).header_check
+    """Check every delivered file's header; invalid files are recorded,
+    with every missing column named, in the quarantine list."""
+    data = _data(spark, data_dir)
+    overwrite_parquet(data.header_check.where(~F.col("valid")),
+                      config.table_path(spark, data_dir, "quarantine_intake_files"))
+    return data.header_check
 
 
 def intake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +45,12 @@ def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_filter_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated rows the range checks drop, written to the quarantine
+    table and returned from it."""
     data = _data(spark, data_dir)
-    return cleaning.range_rejects(data.scan, data.intake_files)
+    path = config.table_path(spark, data_dir, "quarantine_range_rejects")
+    overwrite_parquet(cleaning.range_rejects(data.scan, data.intake_files), path)
+    return read_parquet(spark, path)
 
 
 def intake_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

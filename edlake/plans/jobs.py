@@ -8,6 +8,7 @@ steps start from stored tables, not from a long lineage.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from edlake.plans.context import EncounterData
 from edlake.sources import intake
 from edlake.sources.sinks import overwrite_parquet, read_parquet
 
+LOG = logging.getLogger(__name__)
+
 GOLD_TABLES = ("dim_date", "dim_department", "fact_encounter", "gold_daily_volume", "gold_department_waits")
 
 
@@ -59,7 +62,9 @@ def run_silver_job(data: EncounterData, out_root: str) -> SilverResult:
     )
     silver = read_parquet(spark, silver_path, schemas.SILVER)
     counts = [(r["admitted"], r["rows"]) for r in label_counts(silver).collect()]
-    return SilverResult(silver_path, rejected_path, rejects_path, sum(n for _, n in counts), counts)
+    total = sum(n for _, n in counts)
+    LOG.info("silver_encounters: %d rows; label counts %s", total, counts)
+    return SilverResult(silver_path, rejected_path, rejects_path, total, counts)
 
 
 def rebuild_gold(spark: SparkSession, silver: DataFrame, out_root: str) -> DataFrame:
