@@ -262,3 +262,34 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     from edlake.operators import evaluation as ev
     return ev.average_precision(_stand_in_scores(spark, data_dir))
+
+
+def site_intake_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and delivery month: files, invalid files, rows read,
+    duplicates removed, range rejects, rows kept in silver, and how many of
+    the kept rows landed more than seven days after their event time.
+
+    Built from the per-file audit and the per-file lateness of silver rows;
+    both are one row per file before the final grouping.
+    """
+    data = _data(spark, data_dir)
+    audit = intake_cleaning_audit(spark, data_dir)
+    late = data.silver.where(F.col("event_datetime").isNotNull()).join(
+        data.intake_files.select("source_file", "received_at"), "source_file"
+    ).groupBy("source_file").agg(
+        F.count(F.when(profiling.lag_seconds("received_at", "event_datetime") > profiling.LATE_AFTER_SECONDS, 1))
+        .alias("late_rows")
+    )
+    files = data.intake_files.select(
+        "source_file", "site_code", F.trunc(F.to_date("received_at"), "month").alias("month_start")
+    )
+    per_file = files.join(audit, "source_file").join(late, "source_file", "left")
+    return per_file.groupBy("site_code", "month_start").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(~F.col("valid"), 1)).alias("invalid_files"),
+        F.sum("rows_read").alias("rows_read"),
+        F.sum("duplicates_removed").alias("duplicates_removed"),
+        F.sum("range_rejected").alias("range_rejected"),
+        F.sum("rows_kept").alias("rows_kept"),
+        F.coalesce(F.sum("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
+    ).withColumn("late_share", F.try_divide(F.col("late_rows").cast("double"), F.col("rows_kept")))
