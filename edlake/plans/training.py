@@ -94,35 +94,39 @@ def store_split(spark: SparkSession, rows: DataFrame, layout: ModelLayout) -> Da
 
 
 def split_part(split: DataFrame, part: str) -> DataFrame:
-    return split.where(F.col("split") == part).drop("split")
-
-
-def binary_metrics(scored: DataFrame, score: str, label: str = feat.LABEL) -> DataFrame:
-    """One row: confusion counts, per-class report, ROC-AUC and average
-    precision of ``score`` (prediction = score >= 0.5)."""
-    predicted = ev.threshold_prediction(scored, score, 0.5, "prediction")
-    report = ev.report_metrics(ev.confusion_counts(predicted, label, "prediction"))
-    auc = ev.roc_auc(scored, score, label).select("auc")
-    ap = ev.average_precision(scored, score, label).select("average_precision")
-    return _one_row(report, auc, ap)
-
-
-def _one_row(*frames: DataFrame) -> DataFrame:
-    """Put single-row frames side by side (joined on a constant key)."""
-    keyed = [f.withColumn("_one", F.lit(1)) for f in frames]
-    out = keyed[0]
-    for k in keyed[1:]:
-        out = out.join(k, "_one")
-    return out.drop("_one")
+    return models.spread(split.where(F.col("split") == part).drop("split"))
 
 
 def _metric_rows(one: DataFrame, names: list[tuple[str, str]]) -> DataFrame:
+    """(metric, value) rows from named columns of a one-row frame."""
     entries = F.array(*[
         F.struct(F.lit(metric).alias("metric"), F.col(col).cast("double").alias("value")) for metric, col in names
     ])
     return one.select(F.inline(entries))
 
 
+REPORT_METRICS = [
+    ("tp", "tp"), ("fp", "fp"), ("fn", "fn"), ("tn", "tn"),
+    ("precision_0", "precision_0"), ("recall_0", "recall_0"), ("f1_0", "f1_0"),
+    ("precision_1", "precision_1"), ("recall_1", "recall_1"), ("f1_1", "f1_1"),
+    ("accuracy", "accuracy"), ("macro_f1", "macro_f1"), ("weighted_f1", "weighted_f1"),
+]
+
+
+def binary_metrics(scored: DataFrame, score: str, label: str = feat.LABEL) -> DataFrame:
+    """(metric, value) rows: confusion counts and per-class report at
+    prediction = score >= 0.5, then 'roc_auc' and 'average_precision'."""
+    predicted = ev.threshold_prediction(scored, score, 0.5, "prediction")
+    report = ev.report_metrics(ev.confusion_counts(predicted, label, "prediction"))
+    auc = ev.roc_auc(scored, score, label)
+    ap = ev.average_precision(scored, score, label)
+    return (
+        _metric_rows(report, REPORT_METRICS)
+        .unionByName(_metric_rows(auc, [("roc_auc", "auc")]))
+        .unionByName(_metric_rows(ap, [("average_precision", "average_precision")]))
+    )
+
+
 def train_admission_model(data: EncounterData, layout: ModelLayout,
                           params: models.ForestParams = models.ForestParams()) -> DataFrame:
     """Fit the served model on the training split, evaluate it on the test
@@ -135,18 +139,13 @@ def train_admission_model(data: EncounterData, layout: ModelLayout,
     overwrite_parquet(data.dim_department, layout.departments)
     saved = models.load_model(layout.model)
     scored = models.predict(saved, test, keep=[feat.LABEL])
-    one = _one_row(
-        split.agg(
-            F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"),
-            F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
-        ),
-        binary_metrics(scored, models.PROBABILITY),
-    )
-    metrics = _metric_rows(one, [
-        ("test_rows", "test_rows"), ("train_rows", "train_rows"), ("roc_auc", "auc"),
-        ("accuracy", "accuracy"), ("precision_1", "precision_1"), ("recall_1", "recall_1"), ("f1_1", "f1_1"),
-    ])
-    overwrite_parquet(metrics, layout.metrics)
+    sizes = _metric_rows(split.agg(
+        F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"),
+        F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
+    ), [("test_rows", "test_rows"), ("train_rows", "train_rows")])
+    wanted = ["roc_auc", "accuracy", "precision_1", "recall_1", "f1_1"]
+    quality = binary_metrics(scored, models.PROBABILITY).where(F.col("metric").isin(wanted))
+    overwrite_parquet(sizes.unionByName(quality), layout.metrics)
     overwrite_parquet(scored.select(feat.LABEL, F.col(models.PROBABILITY).alias("probability")), layout.scores)
     _mark_complete(spark, layout)
     return read_parquet(spark, layout.metrics)
@@ -208,11 +207,4 @@ def best_model_evaluation(data: EncounterData, layout: ModelLayout,
     table = comparison(data, layout, params)
     best = table.where(F.col("best")).select("model").first()["model"]
     scores = read_parquet(spark, f"{layout.root}/{best}_scores")
-    one = binary_metrics(scores, "score")
-    return _metric_rows(one, [
-        ("tp", "tp"), ("fp", "fp"), ("fn", "fn"), ("tn", "tn"),
-        ("precision_0", "precision_0"), ("recall_0", "recall_0"), ("f1_0", "f1_0"),
-        ("precision_1", "precision_1"), ("recall_1", "recall_1"), ("f1_1", "f1_1"),
-        ("accuracy", "accuracy"), ("macro_f1", "macro_f1"), ("weighted_f1", "weighted_f1"),
-        ("roc_auc", "auc"), ("average_precision", "average_precision"),
-    ])
+    return binary_metrics(scores, "score")

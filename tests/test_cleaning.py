@@ -1,7 +1,6 @@
 import datetime as dt
 
 import fixtures
-from pyspark.sql import functions as F
 
 from edlake import schemas
 from edlake.plans import catalog

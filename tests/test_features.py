@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from edlake.operators import features as feat
 from edlake.operators import models
