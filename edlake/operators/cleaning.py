@@ -136,6 +136,12 @@ def in_range() -> Column:
     )
 
 
+def label_domain() -> Column:
+    """Labels must be 0, 1 or NULL. After :func:`map_admission_flag` this
+    removes nothing; it guards callers that bring their own labels."""
+    return F.coalesce(F.col("admitted").isin(0, 1), F.lit(True))
+
+
 def trim_categoricals(df: DataFrame, missing_label: str | None = "nan",
                       columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     for c in columns:
@@ -164,7 +170,7 @@ def deduplicated_rows(scan: DataFrame, manifest: DataFrame,
 
 
 def silver_from_deduplicated(rows: DataFrame, missing_label: str | None = "nan") -> DataFrame:
-    kept = trim_categoricals(rows.where(in_range()), missing_label)
+    kept = trim_categoricals(rows.where(in_range() & label_domain()), missing_label)
     return kept.select(*SILVER_OUTPUT)
 
 
@@ -185,7 +191,7 @@ def silver_values(scan: DataFrame, missing_label: str | None = "nan",
     shuffle; counts must still come from silver.
     """
     rows = map_admission_flag(coerce_numeric(derive_event_time(parse_merged(scan, formats), formats)))
-    return trim_categoricals(rows.where(in_range()), missing_label)
+    return trim_categoricals(rows.where(in_range() & label_domain()), missing_label)
 
 
 def range_rejects(scan: DataFrame, manifest: DataFrame,

@@ -73,3 +73,14 @@ def test_redelivered_tuples_span_files(spark, folder):
     for r in catalog.redelivered_encounters(spark, folder).collect():
         assert r["n_files"] >= 2 and r["n_rows"] >= r["n_files"]
         assert r["first_received_at"] <= r["last_received_at"]
+
+
+def test_site_quality_adds_up(spark, folder):
+    data = EncounterData(spark, folder)
+    rows = catalog.site_intake_quality(spark, folder).collect()
+    assert sum(r["files"] for r in rows) == data.intake_files.count()
+    assert sum(r["rows_read"] for r in rows) == data.encounter_intake.count()
+    assert sum(r["rows_kept"] for r in rows) == data.silver.count()
+    for r in rows:
+        assert r["late_rows"] <= r["rows_kept"]
+        assert r["rows_read"] == r["duplicates_removed"] + r["range_rejected"] + r["rows_kept"] or r["invalid_files"]
