@@ -51,14 +51,47 @@ def silver_layers() -> str:
     )
 
 
+def _number(field: str, kind: str) -> str:
+    """A JSON number, or a string of plain decimal text, as a double."""
+    text = f"json_extract_string(body, '$.{field}')"
+    return (f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(body, '$.{field}') AS DOUBLE) "
+            f"WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '{PLAIN_DECIMAL.strip('^$')}') "
+            f"THEN TRY_CAST({text} AS DOUBLE) END")
+
+
+def _whole(field: str, kind: str) -> str:
+    value = _number(field, kind)
+    return f"CASE WHEN ({value}) = floor({value}) THEN {value} END"
+
+
+def request_layers() -> str:
+    text = resources.files(__package__).joinpath("request_layers.sql").read_text()
+    body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+    return body.format(
+        number_age=_number("age", "t_age"), number_wait=_number("wait_time_minutes", "t_wait"),
+        whole_dep=_whole("department_id", "t_dep"), whole_hour=_whole("event_hour", "t_hour"),
+        whole_dow=_whole("event_dayofweek", "t_dow"),
+    )
+
+
+LAYER_FILES = ("silver_layers.sql", "request_layers.sql")
+
+
 def oracle_queries() -> dict[str, str]:
-    """Query name -> DuckDB SQL over views named after the input tables."""
-    layers = silver_layers()
+    """Query name -> DuckDB SQL over views named after the input tables.
+    A file whose first line is ``-- requests`` builds on the request
+    layers, any other on the silver layers."""
+    silver, requests = silver_layers(), request_layers()
     out = {}
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
         name = entry.name
-        if not name.endswith(".sql") or name == "silver_layers.sql":
+        if not name.endswith(".sql") or name in LAYER_FILES:
             continue
         select = entry.read_text()
-        out[name[:-4]] = select if select.lstrip().upper().startswith("WITH") else f"{layers}\n{select}"
+        if select.startswith("-- requests"):
+            out[name[:-4]] = f"{requests}\n{select}"
+        elif select.lstrip().upper().startswith("WITH"):
+            out[name[:-4]] = select
+        else:
+            out[name[:-4]] = f"{silver}\n{select}"
     return out
