@@ -59,3 +59,26 @@ def test_wall_clock_survives_a_daylight_saving_zone(spark):
         assert got == [dt.datetime(2024, 3, 10, 2, 30)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_shape_guard_never_rejects_a_parsable_text(spark):
+    import random
+    from edlake.functions.timeparse import TIMESTAMP_FORMATS
+    rnd = random.Random(11)
+    texts = []
+    for _ in range(300):
+        t = dt.datetime(2020, 1, 1) + dt.timedelta(seconds=rnd.randint(0, 5 * 365 * 86400))
+        hour12 = t.hour % 12 or 12
+        texts += [
+            t.strftime("%Y-%m-%d %H:%M:%S"),
+            f"{t.month}/{t.day}/{t.year} {t.hour}:{t.minute:02d}:{t.second:02d}",
+            f"{t.month:02d}/{t.day:02d}/{t.year} {t.hour:02d}:{t.minute:02d}:{t.second:02d}",
+            f"{t.month}/{t.day}/{t.year} {hour12}:{t.minute:02d}:{t.second:02d} {'AM' if t.hour < 12 else 'pm'}",
+            f"{t.month}/{t.day}/{t.year} {t.hour}:{t.minute:02d}",
+        ]
+    texts += ["2024-1-9 10:00:00", "13/45/2024 25:61", "1/2/2023 009:03:05", "junk", ""]
+    df = spark.createDataFrame([(x,) for x in texts], "v string")
+    guarded = df.select(parse_wall_clock("v").alias("g"),
+                        F.coalesce(*[F.try_to_timestamp("v", F.lit(f)) for f in TIMESTAMP_FORMATS])
+                        .cast("timestamp_ntz").alias("u")).collect()
+    assert all(r["g"] == r["u"] for r in guarded)
