@@ -32,7 +32,10 @@ from edlake.llm.words import word_slices
 
 PERCENT = 75
 #: Shingles of a block of cluster members; it bounds the memory of a comparison.
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 200_000
+#: Hash values that tell which texts to look at again. They bound what goes to
+#: every task; with more texts than values the filter only lets more through.
+MARKS = 1 << 21
 #: Width of a distance zone in a cluster that has several blocks.
 ZONES = 20
 
@@ -93,10 +96,11 @@ def _linked(common, union, percent: int):
 def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact distance of a member's set from its pivot's."""
     for batch in batches:
-        mine, theirs = batch.column(2), batch.column(3)
-        out = [1 - _similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))
-               for x, y in zip(mine, theirs, strict=True)]
-        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(out, pa.float64())], ["pivot", "id", "distance"])
+        mine, theirs = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(k)] for k in (2, 3))
+        yield pa.record_batch([
+            batch.column(0), batch.column(1), pa.array([len(x) for x in mine], pa.int64()),
+            pa.array([1 - _similar(x, y) for x, y in zip(mine, theirs, strict=True)], pa.float64()),
+        ], ["pivot", "id", "size", "distance"])
 
 
 def _links_within(ids: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray, near: np.ndarray,
@@ -200,17 +204,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = sketched.where("size > 0").groupBy("low", "high", "size").agg(F.min("id").alias("id"))
     # The keys of a class are those of its smallest document.
     heads = sketched.where("size > 0").join(classes, "id", "left_semi")
-    rows = stored(heads.select("id", "size", F.explode("keys").alias("key")), "bands")
+    rows = stored(heads.select("id", F.explode("keys").alias("key")), "bands")
     pivots = rows.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(rows.join(pivots, "key").where("id != pivot").select("pivot", "id", "size").distinct(), "members")
+    members = stored(rows.join(pivots, "key").where("id != pivot").select("pivot", "id").distinct(), "members")
 
-    wanted = members.select("id").union(members.select(F.col("pivot").alias("id"))).distinct()
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_full_sets, _SETS), "sets")
+    wanted = members.select("id").union(members.select("pivot")).distinct()
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("mark")
+    marked = texts.select("*", mark).join(F.broadcast(wanted.select(mark).distinct()), "mark", "left_semi").drop("mark")
+    sets = stored(marked.join(wanted, "id", "left_semi").mapInArrow(_full_sets, _SETS), "sets")
     theirs = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     pairs = members.join(sets, "id").join(theirs, "pivot").select("pivot", "id", "shingles", "pivot_shingles")
-    distances = pairs.mapInArrow(_distances, "pivot long, id long, distance double")
+    members = stored(pairs.mapInArrow(_distances, "pivot long, id long, size long, distance double"), "distances")
     # A hair above the limit, so that rounding never breaks a link.
-    members = stored(members.join(distances, ["pivot", "id"]), "distances")
     near = members.where(F.col("distance") <= 1 - percent / 100 + 1e-12).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
 
     work = _pieces(members, percent).join(sets, "id").select("piece", "id", "near", "shingles", "sketch")

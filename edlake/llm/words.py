@@ -19,8 +19,14 @@ _RANDOM = np.random.default_rng(20240229)
 _LETTER = np.ones(256, bool)
 _LETTER[[9, 10, 11, 12, 13, 32]] = False
 _VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
-_FOLDED = _VALUE.copy()
-_FOLDED[65:91] = _VALUE[97:123]
+#: What a byte adds to a word's hash. FOLDED: A-Z as a-z. SHAPE: only whether
+#: it is of a lower or upper case word letter, a digit or which other sign.
+FOLDED = _VALUE.copy()
+FOLDED[65:91] = _VALUE[97:123]
+SHAPE = _VALUE.copy()
+SHAPE[97:123] = SHAPE[128:] = _VALUE[97]
+SHAPE[65:91] = _VALUE[65]
+SHAPE[48:58] = _VALUE[48]
 _STEP = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -60,7 +66,7 @@ class Words:
     ``ends`` in ``data``, and ``bounds``: text i has words bounds[i] to
     bounds[i + 1]."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, fold: bool = True):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
         self.data, base = data[offsets[0] : offsets[-1]], offsets - offsets[0]
         n = len(self.data)
         letter = _LETTER[self.data]
@@ -74,11 +80,16 @@ class Words:
             edge = base[1:][full] - 1
             last[edge] = letter[edge]
         self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+        self.bounds = np.searchsorted(self.starts, base)
+        self.hashes = self.hashed(FOLDED)
+
+    def hashed(self, values: np.ndarray) -> np.ndarray:
+        """A hash of every word in which each byte counts as ``values`` says."""
+        n = len(self.data)
         powers, inverse = _powers_to(n + 1)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((_FOLDED if fold else _VALUE)[self.data] * powers[:n], out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
-        self.bounds = np.searchsorted(self.starts, base)
+        np.cumsum(values[self.data] * powers[:n], out=sums[1:])
+        return mix((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
 
     @property
     def counts(self) -> np.ndarray:
@@ -99,11 +110,11 @@ def slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         at = to
 
 
-def word_slices(texts: pa.Array, fold: bool = True, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
+def word_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, Words]]:
     """(first text, end, their words) until all of ``texts`` is covered."""
     data, offsets = text_buffer(texts)
     for at, to in slices(offsets, most):
-        yield at, to, Words(data, offsets[at : to + 1], fold)
+        yield at, to, Words(data, offsets[at : to + 1])
 
 
 def sum_rows(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
