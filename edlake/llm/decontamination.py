@@ -29,7 +29,7 @@ CHUNK = 24
 BUCKETS = 1 << 15
 RANK = 128
 #: Share of the cosine of a passage that holds the whole item.
-CANDIDATE = 0.5
+CANDIDATE = 0.3
 #: Shares of an item's words in order: enough alone, or enough with the answer.
 VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.55, 0.6
 #: Items are compared in pieces of this many words at most, and must match word
@@ -188,9 +188,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     matches. Other columns are ignored.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
     items = benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull()).select(
-        F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
+        F.col(item_col).cast("long").alias("item_id"), F.lower(item_text_col).alias("text"))
     rounds = -(-items.count() // ITEMS)
     if not rounds:
         return rows.select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("share")).where(F.lit(False))
