@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from edlake.llm.decontamination import benchmark_matches
+from edlake.llm.language_model import score_texts
 from edlake.llm.languages import fit_languages, label_languages
 from edlake.llm.mixing import mixed_times
 from edlake.llm.near_duplicates import near_duplicates
+from edlake.llm.nearest import nearest_vectors
 from edlake.llm.quality import fit_quality, score_quality
 from edlake.llm.samples import fold_of
 from edlake.llm.tables import new_folder, read_table
@@ -34,11 +36,27 @@ def document_benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors for every fiftieth, by inner products of
+    components in steps of 1/256. Incomplete vectors take no part."""
+    rows = read_table(spark, data_dir, "embeddings")
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
+    rows = rows.where(F.col("embedding").isNotNull() & ~odd).select("vec_id", steps.alias("steps"))
+    return nearest_vectors(rows, rows.where("vec_id % 50 = 0"))
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document by a model of four fifths of them."""
+    held_out = fold_of("doc_id", 5) == 1
+    return score_texts(read_table(spark, data_dir, "documents"), ~held_out).withColumn("held_out", held_out)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
