@@ -18,6 +18,7 @@ from edlake.llm.quality import fit_quality, score_quality
 from edlake.llm.samples import fold_of
 from edlake.llm.tables import new_folder, read_table
 from edlake.llm.token_files import read_token_files, with_checksum, write_token_files
+from edlake.llm.web_pages import fit_block_labeller, main_texts
 
 #: Score from which a document counts as good.
 GOOD = 0.7
@@ -46,6 +47,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_vectors(rows, rows.where("vec_id % 50 = 0"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_texts(pages, fit_block_labeller(pages))
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
