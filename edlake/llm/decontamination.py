@@ -3,8 +3,8 @@
 Retrieval is latent semantic: passages of two neighbouring chunks of words are
 TF-IDF vectors over hashed words, and a randomised singular value decomposition
 finds the directions that carry most of the corpus and of the benchmark. Each
-task multiplies its passages with a random matrix and back; only the sum, of a
-fixed size, reaches the driver. A passage that holds a whole item has a cosine
+task adds its passages up with random signs in a matrix of a few rows; the sum
+of these, of a fixed size, is what gets decomposed. A passage that holds a whole item has a cosine
 of item length to passage length with it; half of that makes a candidate.
 
 A candidate counts if the longest common subsequence of words covers most of
@@ -22,16 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edlake.llm.sums import PARTS, array_sum, parts_of
+from edlake.llm.sums import PARTS, array_sum, in_few_tasks, parts_of
 from edlake.llm.words import Words, sum_rows, text_buffer, word_slices
 
 CHUNK = 24
 BUCKETS = 1 << 15
-RANK = 128
+RANK, CORPUS_ROWS = 128, 64
 #: Share of the cosine of a passage that holds the whole item.
-CANDIDATE = 0.3
+CANDIDATE = 0.5
 #: Shares of an item's words in order: enough alone, or enough with the answer.
-VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.55, 0.6
+VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.65, 0.6
 #: Items are compared in pieces of this many words at most, and must match word
 #: for word, side by side, if they have fewer than SHORT.
 PIECE, SHORT = 64, 8
@@ -62,41 +62,41 @@ def _chunks(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.append(words.bounds[texts] + within * CHUNK, len(words.hashes)), texts
 
 
-def _passages(words: Words, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _passages(words: Words, rows: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every chunk with the next of its text: the sum of ``rows`` by bucket,
-    the squared length, the bounds of chunks, and which chunks have a next."""
+    the squared length, and the chunks' bounds. The last row is all zeros."""
     bounds, texts = _chunks(words)
-    at = _buckets(words)
-    sums, squares = sum_rows(rows[at], bounds), sum_rows(weights[at] ** 2, bounds)
+    at = np.append(_buckets(words), BUCKETS)
+    sums = np.zeros((len(texts), rows.shape[1]), np.float32)
+    for k in range(CHUNK):
+        place = bounds[:-1] + k
+        sums += rows[at[np.where(place < bounds[1:], place, len(at) - 1)]]
+    lengths = sum_rows(squares[at[:-1]], bounds)
     follows = np.flatnonzero(texts[1:] == texts[:-1])
-    sums, squares = sums.copy(), squares.copy()
-    later, more = sums[follows + 1], squares[follows + 1]
+    later, more = sums[follows + 1], lengths[follows + 1]
     sums[follows] += later
-    squares[follows] += more
-    return sums, squares, bounds, follows
+    lengths[follows] += more
+    return sums, lengths, bounds
 
 
-def _products(weights: np.ndarray, seed: int):
-    """The sum over passages of vector times (vector times random matrix)."""
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(seed).normal(size=(BUCKETS, RANK)).astype(np.float32) * weights[:, None]
-        total = np.zeros((BUCKETS, RANK), np.float32)
+def _sketch(weights: np.ndarray, rows: int):
+    """Random signed sums of all chunks' vectors, each scaled to length 1: a
+    matrix of ``rows`` rows that spans much the same directions."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(rows * BUCKETS, np.float32)
         for batch in batches:
             for _, _, words in word_slices(batch.column(0)):
-                if not len(words.hashes):
-                    continue
-                sums, squares, bounds, follows = _passages(words, random, weights)
-                sums /= np.maximum(squares, 1e-6)[:, None]
-                back = sums.copy()  # a chunk is in the passage it starts and in the one before
-                back[follows + 1] += sums[follows]
+                bounds, _ = _chunks(words)
                 at = _buckets(words)
-                chunk = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                order = np.argsort(at.astype(np.uint16), kind="stable")
-                used, first = np.unique(at[order], return_index=True)
-                total[used] += np.add.reduceat(back[chunk[order]], first, axis=0)
-        yield from parts_of(total * weights[:, None])
+                length = np.sqrt(sum_rows(weights[at] ** 2, bounds)) + 1e-6
+                chance = words.hashes[bounds[:-1]] >> np.uint64(20)
+                row = (chance >> np.uint64(1)) % np.uint64(rows)
+                sign = np.where(chance & np.uint64(1), 1, -1) / length
+                size = np.diff(bounds)
+                np.add.at(total, np.repeat(row.astype(np.int64) * BUCKETS, size) + at, (np.repeat(sign, size) * weights[at]).astype(np.float32))
+        yield from parts_of(total)
 
-    return multiply
+    return sketch
 
 
 def common_words(x: list[int], y: list[int]) -> int:
@@ -151,21 +151,23 @@ def _pieces(texts: pa.Array, ids: list) -> tuple[Words, list, np.ndarray]:
 def _search(shared):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items: Items = shared.value
-        rows = items.basis * items.weights[:, None]
+        rows = np.vstack([items.basis * items.weights[:, None], np.zeros((1, RANK), np.float32)])
+        squares = items.weights**2
         for batch in batches:
             found: dict[tuple, float] = {}
-            for at, _, words in word_slices(batch.column(1)):
+            for at, _, words in word_slices(batch.column(1), most=1 << 16):
                 if not len(words.hashes):
                     continue
-                sums, squares, bounds, _ = _passages(words, rows, items.weights)
-                length = np.sqrt(squares)
+                sums, length, bounds = _passages(words, rows, squares)
+                length = np.sqrt(length)
                 # cosine >= CANDIDATE * min(1, item length / passage length)
                 least = CANDIDATE * np.minimum(length[:, None], items.lengths[None, :])
                 for chunk, k in zip(*(x.tolist() for x in np.nonzero(sums @ items.vectors.T >= np.maximum(least, 1e-6))), strict=True):
                     text = int(np.searchsorted(words.bounds, bounds[chunk], "right")) - 1
-                    a = max(words.bounds[text], bounds[chunk] - CHUNK)
-                    b = min(words.bounds[text + 1], bounds[chunk] + PIECE + 2 * CHUNK)
-                    share = matched_share(items.pieces[k], words.hashes[a:b].tolist())
+                    piece = items.pieces[k]
+                    a = max(words.bounds[text], bounds[chunk] - len(piece))
+                    b = min(words.bounds[text + 1], bounds[chunk] + 2 * CHUNK + len(piece))
+                    share = matched_share(piece, words.hashes[a:b].tolist())
                     if share:
                         key = (at + text, items.ids[k])
                         found[key] = max(found.get(key, 0.0), share)
@@ -195,14 +197,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     if not rounds:
         return rows.select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("share")).where(F.lit(False))
 
-    texts = rows.select("text")
+    texts = in_few_tasks(rows.select("text"))
     counts = array_sum(texts.mapInArrow(_frequencies, PARTS), (BUCKETS + 1,))
     weights = np.log((counts[-1] + 1) / (counts[:-1] + 1)).astype(np.float32) + np.float32(0.01)
-    corpus = array_sum(texts.mapInArrow(_products(weights, 3), PARTS), (BUCKETS, RANK))
-    asked = array_sum(items.select("text").mapInArrow(_products(weights, 3), PARTS), (BUCKETS, RANK))
+    corpus = array_sum(texts.mapInArrow(_sketch(weights, CORPUS_ROWS), PARTS), (CORPUS_ROWS, BUCKETS))
+    asked = array_sum(items.select("text").mapInArrow(_sketch(weights, RANK), PARTS), (RANK, BUCKETS))
     # Benchmark and corpus weigh the same, however few the items are.
-    both = sum(x / max(float(np.linalg.norm(x)), 1e-6) for x in (corpus, asked))
-    basis = np.ascontiguousarray(np.linalg.svd(both, full_matrices=False)[0], np.float32)
+    both = np.vstack([x / max(float(np.linalg.norm(x)), 1e-6) for x in (corpus, asked)])
+    basis = np.ascontiguousarray(np.linalg.svd(both, full_matrices=False)[2][:RANK].T, np.float32)
 
     out = None
     for k in range(rounds):
@@ -210,9 +212,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         words, ids, bounds = _pieces(part["text"].combine_chunks(), part["item_id"].to_pylist())
         at = _buckets(words)
         vectors = sum_rows((basis * weights[:, None])[at], bounds)
+        lengths = np.linalg.norm(vectors, axis=1)
         known = Items(ids, [words.hashes[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
-                      vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6),
-                      np.sqrt(sum_rows(weights[at] ** 2, bounds)), basis, weights)
+                      vectors / np.maximum(lengths, 1e-6)[:, None], lengths, basis, weights)
         found = rows.mapInArrow(_search(spark.sparkContext.broadcast(known)), "doc_id long, item_id long, share double")
         out = found if out is None else out.union(found)
     return out

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edlake.llm.sums import PARTS, array_sum, parts_of
+from edlake.llm.sums import PARTS, array_sum, in_few_tasks, parts_of
 from edlake.llm.tables import stored
 from edlake.llm.words import Words, mix, sum_rows, word_slices
 
@@ -265,6 +265,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                           tokens - int(known.sum()), words - len(known))
 
     shared = spark.sparkContext.broadcast(model)
+    texts = in_few_tasks(texts)
     observed = array_sum(texts.mapInArrow(_observed(shared), PARTS), model.weights.shape)
     for _ in range(UPDATES):
         expected = array_sum(texts.mapInArrow(_expected(shared), PARTS), model.weights.shape)

@@ -7,12 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BLOCK = 1 << 15
 PARTS = "block int, part binary"
-#: Tasks that share the first sum of a block.
-SPREAD = 16
+TASKS_A_CORE = 4
 
 
 def parts_of(values: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -33,12 +31,16 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([block], pa.int32()), pa.array([values.astype(np.float32).tobytes()], pa.binary())], ["block", "part"])
 
 
+def in_few_tasks(df: DataFrame) -> DataFrame:
+    """``df`` in a few partitions for each core, for work whose tasks each end
+    in a large array."""
+    return df.coalesce(TASKS_A_CORE * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def array_sum(parts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     """The sum of all arrays of this shape whose ``parts_of`` are given. They
     are added up in tasks; one array of the shape reaches the driver."""
-    some = parts.withColumn("share", F.spark_partition_id() % SPREAD).repartition("block", "share").drop("share").mapInArrow(_add, PARTS)
-    rows = some.repartition("block").mapInArrow(_add, PARTS).collect()
     out = np.zeros(int(np.prod(shape)), np.float32)
-    for block, part in rows:
+    for block, part in parts.repartition("block").mapInArrow(_add, PARTS).collect():
         out[block * BLOCK:block * BLOCK + len(part) // 4] = np.frombuffer(part, np.float32)
     return out.reshape(shape)
