@@ -10,6 +10,7 @@ groups by their statistics and filters.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from edlake.llm.words import word_slices
+from edlake.llm.words import EXACT, word_slices
 
 END_ID = 1
 ROWS_PER_ENTRY = 1000
 #: Distinct words whose ids a Python worker remembers between batches.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
+
+#: A word that ends in ASCII signs. The tokenizer always parts the two.
+_STEM = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
 
 _COLUMNS = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
@@ -44,22 +48,31 @@ class WordEncoder:
     def forget(self) -> None:
         self.known: dict[int, int] = {}
         self.ids, self.ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        self.parts: dict[str, list[int]] = {}
+
+    def word_ids(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word. One with signs at its end is two parts, so that a
+        word before a comma is not tokenized again."""
+        # The tokenizer ignores case, except in the names of special tokens.
+        words = [w.lower() if w.isascii() and "<" not in w else w for w in words]
+        cut = [m.groups() if (m := _STEM.fullmatch(w)) else (w,) for w in words]
+        new = list(dict.fromkeys(p for parts in cut for p in parts if p not in self.parts))
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.parts[part] = found.ids
+        return [self.parts[c[0]] if len(c) == 1 else self.parts[c[0]] + self.parts[c[1]] for c in cut]
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(first text, end, ids, bounds of the texts' ids), ``end_id`` last in each."""
         for at, to, words in word_slices(texts, most=1 << 20):
             if len(self.known) > KNOWN_WORDS:
                 self.forget()
-            hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            hashes, first, which = np.unique(words.hashed(EXACT), return_index=True, return_inverse=True)
             numbers = [self.known.get(h, -1) for h in hashes.tolist()]
             new = [i for i, n in enumerate(numbers) if n < 0]
             if new:
                 data = words.data.tobytes()
                 spots = first[new]
-                found = self.tokenizer.encode_batch_fast(
-                    [data[a:b].decode() for a, b in zip(words.starts[spots].tolist(), words.ends[spots].tolist(), strict=True)],
-                    add_special_tokens=False)
-                made = [x.ids for x in found]
+                made = self.word_ids([data[a:b].decode() for a, b in zip(words.starts[spots].tolist(), words.ends[spots].tolist(), strict=True)])
                 base = len(self.known)
                 for k, i in enumerate(new):
                     self.known[int(hashes[i])] = numbers[i] = base + k
@@ -119,11 +132,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all rows before it), ``n_tokens`` and
     ``ids`` of every row."""
     rows = spark.read.schema(_COLUMNS).orc(path)
-    # One row for each written part, however many documents there are.
+    # One row for each part that a writing task made, so it can go everywhere.
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
-    return rows.join(parts, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(parts), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksum(tokens: DataFrame) -> DataFrame:

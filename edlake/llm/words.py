@@ -18,15 +18,15 @@ SLICE_BYTES = 1 << 18
 _RANDOM = np.random.default_rng(20240229)
 _LETTER = np.ones(256, bool)
 _LETTER[[9, 10, 11, 12, 13, 32]] = False
-_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
-#: What a byte adds to a word's hash. FOLDED: A-Z as a-z. SHAPE: only whether
+#: What a byte adds to a word's hash. EXACT: itself. FOLDED: A-Z as a-z. SHAPE: only whether
 #: it is of a lower or upper case word letter, a digit or which other sign.
-FOLDED = _VALUE.copy()
-FOLDED[65:91] = _VALUE[97:123]
-SHAPE = _VALUE.copy()
-SHAPE[97:123] = SHAPE[128:] = _VALUE[97]
-SHAPE[65:91] = _VALUE[65]
-SHAPE[48:58] = _VALUE[48]
+EXACT = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+FOLDED = EXACT.copy()
+FOLDED[65:91] = EXACT[97:123]
+SHAPE = EXACT.copy()
+SHAPE[97:123] = SHAPE[128:] = EXACT[97]
+SHAPE[65:91] = EXACT[65]
+SHAPE[48:58] = EXACT[48]
 _STEP = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
