@@ -49,7 +49,7 @@ def min_hashes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band of ROWS samples."""
-    rows = samples.reshape(len(samples), -1, ROWS).astype(np.uint64)
+    rows = samples.reshape(len(samples), SAMPLES // ROWS, ROWS).astype(np.uint64)
     keys = np.arange(rows.shape[1], dtype=np.uint64)[None, :] + np.uint64(1)
     for k in range(ROWS):
         keys = keys * np.uint64(0xD6E8FEB86659FD93) + rows[:, :, k]
