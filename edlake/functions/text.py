@@ -64,7 +64,9 @@ def name_key(c: str | Column) -> Column:
 def plain_double(c: str | Column) -> Column:
     """Trimmed plain decimal text as a double, else NULL (never an error)."""
     t = unicode_trim(c)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
+    value = t.try_cast("double")
+    # Text beyond the range of doubles would become infinity.
+    return F.when(t.rlike(PLAIN_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
 def admission_label(c: str | Column) -> Column:

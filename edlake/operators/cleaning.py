@@ -9,17 +9,16 @@ The steps run in this order, which decides what counts as a duplicate:
 4. coerce numbers, map the admission flag, drop out-of-range rows and
    trim the categorical columns.
 
-Deduplication is the only shuffle. Its aggregation buffer is a single long
-(the file's delivery ordinal), so Spark runs it as a hash aggregate with a
-map-side partial step; the ordinal is mapped back to the file name with a
-join against the small manifest.
+Rows meet the manifest of files once, which carries each file's validity and
+delivery time, and are then grouped by the compared columns, with a partial
+step before the shuffle. No step needs the files in one order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edlake.functions.text import (
@@ -44,17 +43,6 @@ DEDUP_COLUMNS: tuple[str, ...] = (
 CATEGORICAL_COLUMNS: tuple[str, ...] = ("gender", "race", "department")
 
 
-def file_ordinals(manifest: DataFrame) -> DataFrame:
-    """Number delivered files 1..n by (received_at, source_file).
-
-    The manifest has one row per file, so the global window is small.
-    """
-    w = Window.orderBy("received_at", "source_file")
-    return manifest.select(
-        "source_file", "received_at", F.row_number().over(w).cast("bigint").alias("file_ordinal")
-    )
-
-
 def parse_merged(scan: DataFrame, formats: Sequence[str] = TIMESTAMP_FORMATS) -> DataFrame:
     return scan.withColumn("merged_datetime", parse_wall_clock("merged_datetime", formats))
 
@@ -82,13 +70,11 @@ def deduplicate(scan: DataFrame, manifest: DataFrame,
     ``columns`` plus ``source_file``, ``received_at`` and ``copies`` (the
     number of rows the group had).
     """
-    files = file_ordinals(manifest)
-    tagged = scan.join(files.select("source_file", "file_ordinal"), "source_file")
-    groups = tagged.groupBy(*columns).agg(
-        F.min("file_ordinal").alias("file_ordinal"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    return groups.join(files, "file_ordinal").drop("file_ordinal")
+    files = manifest.select("source_file", "received_at")
+    delivery = F.struct("received_at", "source_file")
+    groups = scan.join(files, "source_file").groupBy(*columns).agg(
+        F.min(delivery).alias("delivery"), F.count(F.lit(1)).alias("copies"))
+    return groups.select(*columns, "copies", "delivery.*")
 
 
 def coerce_numeric(df: DataFrame) -> DataFrame:
@@ -174,12 +160,6 @@ def silver_from_deduplicated(rows: DataFrame, missing_label: str | None = "nan")
     return kept.select(*SILVER_OUTPUT)
 
 
-def clean_encounters(scan: DataFrame, manifest: DataFrame, missing_label: str | None = "nan",
-                     formats: Sequence[str] = TIMESTAMP_FORMATS) -> DataFrame:
-    """The whole cleaning step: intake-scan rows to silver rows."""
-    return silver_from_deduplicated(deduplicated_rows(scan, manifest, formats), missing_label)
-
-
 def silver_values(scan: DataFrame, missing_label: str | None = "nan",
                   formats: Sequence[str] = TIMESTAMP_FORMATS) -> DataFrame:
     """Silver-shaped rows *before* deduplication (copies kept).

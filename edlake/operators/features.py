@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,13 +131,6 @@ def expand_copies(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
     return small.select(*keep).unionByName(large.select(*keep))
 
 
-@dataclass
-class Fills:
-    """Fill values fitted on training rows."""
-    numeric: dict[str, float | None] = field(default_factory=dict)
-    categorical: dict[str, str | None] = field(default_factory=dict)
-
-
 def median_fills(df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """One row per numeric feature: exact median of its non-NULL values
     (mean of the two middle values for an even count) and its NULL count."""
@@ -172,18 +164,6 @@ def mode_fills(df: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) ->
     return one.select(F.inline(rows))
 
 
-def apply_fills(df: DataFrame, fills: DataFrame) -> DataFrame:
-    """Replace NULLs by the fitted fill of each feature listed in
-    ``fills`` (feature, fill_value); other values are unchanged."""
-    values = {r["feature"]: r["fill_value"] for r in fills.collect()}
-    out = df
-    for c, v in values.items():
-        if v is None:
-            continue
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)))
-    return out
-
-
 def category_text(c: str) -> Column:
     return F.col(c).cast("string")
 

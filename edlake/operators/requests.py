@@ -37,10 +37,11 @@ def _number(field: Column) -> Column:
     """A JSON number, or a JSON string holding plain decimal text, as a
     double; else NULL."""
     text = F.try_variant_get(field, "$", "string")
-    return (
+    value = (
         F.when(_type(field).rlike(_NUMERIC_TYPE), F.try_variant_get(field, "$", "double"))
         .when((_type(field) == "STRING") & text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
     )
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def _whole(field: Column, target: str) -> Column:
@@ -61,7 +62,12 @@ def _text(field: Column) -> Column:
 def parse_admission_requests(requests: DataFrame) -> DataFrame:
     """One row per request with the seven typed model fields; all NULL and
     ``body_ok`` false when the body is not a JSON object."""
-    v = F.try_parse_json("body")
+    # The parser stops after the first value. Text after it can end the list or
+    # the object that the body is put in, but not both.
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), "body", F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & named.isNotNull()
+    v = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
     parsed = requests.withColumn("_v", v)
     ok = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
     parsed = parsed.withColumn("body_ok", ok)

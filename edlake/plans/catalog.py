@@ -14,6 +14,7 @@ from edlake import config, schemas
 from edlake.operators import cleaning, profiling, reports, warehouse
 from edlake.plans import jobs
 from edlake.plans.context import EncounterData
+from edlake.plans.published import PublishedRuns, snapshot_key
 from edlake.sources.sinks import overwrite_parquet, read_parquet
 
 
@@ -40,7 +41,7 @@ def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job (writes silver and the quarantine tables) and
     return the stored silver table."""
     data = _data(spark, data_dir)
-    result = jobs.run_silver_job(data, f"{config.dataset_root(spark, data_dir)}/silver_job")
+    result = jobs.run_silver_job(data, config.run_folder(spark, data_dir, "silver"))
     return read_parquet(spark, result.silver_path, schemas.SILVER)
 
 
@@ -117,10 +118,18 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, then rebuild the five warehouse tables from the stored silver
     table; returns the stored row count of each."""
     data = _data(spark, data_dir)
-    root = config.dataset_root(spark, data_dir)
-    result = jobs.run_silver_job(data, f"{root}/silver_job")
+    result = jobs.run_silver_job(data, config.run_folder(spark, data_dir, "silver"))
     silver = read_parquet(spark, result.silver_path, schemas.SILVER)
-    return jobs.rebuild_gold(spark, silver, f"{root}/gold")
+    runs = _gold_runs(data)
+    run = runs.new_run()
+    counts = jobs.rebuild_gold(spark, silver, run)
+    runs.publish(run)
+    return counts
+
+
+def _gold_runs(data: EncounterData) -> PublishedRuns:
+    """The warehouse as built from the input's present state."""
+    return PublishedRuns(data.spark, f"{config.dataset_root(data.spark, data.data_dir)}/gold/{snapshot_key(data)}")
 
 
 def department_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +155,14 @@ def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def named_report(spark: SparkSession, data_dir: str, name: str = "daily_volume") -> DataFrame:
-    return reports.named_report(_data(spark, data_dir).gold(), name)
+    """A report by its name, from the stored warehouse; that is rebuilt first
+    when there is none for the input's present state."""
+    runs = _gold_runs(_data(spark, data_dir))
+    if runs.current() is None:
+        gold_rebuild(spark, data_dir)
+    run = runs.current()
+    gold = {key: read_parquet(spark, f"{run}/{table}") for key, table in reports.GOLD_VIEWS.items()}
+    return reports.named_report(gold, name)
 
 
 def top_departments_by_volume(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:

@@ -74,33 +74,34 @@ def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_admission_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = _data(spark, data_dir)
-    return training.train_admission_model(data, training.admission_layout(spark, data_dir))
+    return read_parquet(spark, training.train_admission_model(_data(spark, data_dir)).metrics)
 
 
 def _model(spark: SparkSession, data_dir: str):
-    data = _data(spark, data_dir)
-    return training.admission_model(data, training.admission_layout(spark, data_dir))
+    return training.admission_model(_data(spark, data_dir))
 
 
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-split probabilities of the balanced forest of the training job."""
-    layout = training.admission_layout(spark, data_dir)
-    _model(spark, data_dir)
-    return read_parquet(spark, layout.scores)
+    """Fit the balanced forest and return its test-split probabilities."""
+    return read_parquet(spark, training.train_admission_model(_data(spark, data_dir)).scores)
+
+
+def _served(spark: SparkSession, data_dir: str):
+    """The served model, and the input with that model's department numbers."""
+    layout = training.served_layout(_data(spark, data_dir))
+    return models.load_model(layout.model), training.use_saved_departments(_data(spark, data_dir), layout)
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = _model(spark, data_dir)
-    rows = _training_rows(spark, data_dir)
+    model, data = _served(spark, data_dir)
+    rows = feat.training_set(data.fact)
     return models.predict(model, rows, keep=list(feat.TRAINING_COLUMNS)).drop(models.PREDICTION)
 
 
 def score_fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every fact row with the served model and store the result."""
-    model = _model(spark, data_dir)
-    fact = _data(spark, data_dir).fact
-    scored = models.predict(model, fact, keep=["patient_id", "date_id", "department_id", "admitted"])
+    model, data = _served(spark, data_dir)
+    scored = models.predict(model, data.fact, keep=["patient_id", "date_id", "department_id", "admitted"])
     path = config.table_path(spark, data_dir, "scored_fact_encounters")
     overwrite_parquet(scored, path)
     return read_parquet(spark, path)
@@ -126,13 +127,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = _data(spark, data_dir)
-    return training.comparison(data, training.comparison_layout(spark, data_dir))
+    return read_parquet(spark, training.compare_models(_data(spark, data_dir)).metrics)
 
 
 def best_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = _data(spark, data_dir)
-    return training.best_model_evaluation(data, training.comparison_layout(spark, data_dir))
+    return training.best_model_evaluation(_data(spark, data_dir))
 
 
 # Scoring requests -------------------------------------------------------

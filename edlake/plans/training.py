@@ -4,8 +4,9 @@ Both jobs store their inputs (the labelled rows and the split) before
 fitting, so that the fit, the evaluation and any retry after a lost
 executor read the same stored rows. The trained model is saved with its
 preprocessing as one pipeline, next to the department numbering its
-``department_id`` feature refers to. A completion marker is written last;
-readers use a stored model only when the marker is there.
+``department_id`` feature refers to. Models are kept by the state of the input
+and the settings they were fitted with, and a run is published at its end, so
+changed data or settings lead to a new fit and a stopped run is never used.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from edlake import config
 from edlake.operators import evaluation as ev
 from edlake.operators import features as feat
 from edlake.operators import models
 from edlake.plans.context import EncounterData
+from edlake.plans.published import PublishedRuns, snapshot_key
 from edlake.sources.sinks import overwrite_parquet, read_parquet
 
 CANDIDATES = ("random_forest", "logistic_regression")
@@ -55,33 +56,15 @@ class ModelLayout:
     def scores(self) -> str:
         return f"{self.root}/test_scores"
 
-    @property
-    def marker(self) -> str:
-        return f"{self.root}/_complete"
-
 
 # Version of the stored model layout; a change of pipeline stages bumps it so
 # that a model stored by older code is never loaded.
-MODEL_FORMAT = "v1"
-
-
-def admission_layout(spark: SparkSession, data_dir: str) -> ModelLayout:
-    return ModelLayout(f"{config.dataset_root(spark, data_dir)}/models/admission-{MODEL_FORMAT}")
-
-
-def comparison_layout(spark: SparkSession, data_dir: str) -> ModelLayout:
-    return ModelLayout(f"{config.dataset_root(spark, data_dir)}/models/comparison-{MODEL_FORMAT}")
-
+MODEL_FORMAT = "v2"
 
-def _is_complete(spark: SparkSession, layout: ModelLayout) -> bool:
-    try:
-        return read_parquet(spark, layout.marker).count() > 0
-    except AnalysisException:
-        return False
 
-
-def _mark_complete(spark: SparkSession, layout: ModelLayout) -> None:
-    overwrite_parquet(spark.range(1).select(F.current_timestamp().alias("completed_at")), layout.marker)
+def model_runs(data: EncounterData, kind: str, params: models.ForestParams) -> PublishedRuns:
+    key = snapshot_key(data, params)
+    return PublishedRuns(data.spark, f"{config.dataset_root(data.spark, data.data_dir)}/models/{kind}-{MODEL_FORMAT}/{key}")
 
 
 def store_split(spark: SparkSession, rows: DataFrame, layout: ModelLayout) -> DataFrame:
@@ -127,11 +110,12 @@ def binary_metrics(scored: DataFrame, score: str, label: str = feat.LABEL) -> Da
     )
 
 
-def train_admission_model(data: EncounterData, layout: ModelLayout,
-                          params: models.ForestParams = models.ForestParams()) -> DataFrame:
+def train_admission_model(data: EncounterData, params: models.ForestParams = models.ForestParams()) -> ModelLayout:
     """Fit the served model on the training split, evaluate it on the test
-    split and save it. Returns (metric, value) rows."""
+    split and publish it. Its metrics are stored as (metric, value) rows."""
     spark = data.spark
+    runs = model_runs(data, "admission", params)
+    layout = ModelLayout(runs.new_run())
     split = store_split(spark, feat.training_set(data.fact), layout)
     train, test = split_part(split, "train"), split_part(split, "test")
     model = models.fit_random_forest(train, models.SERVED_FEATURES, params)
@@ -147,24 +131,35 @@ def train_admission_model(data: EncounterData, layout: ModelLayout,
     quality = binary_metrics(scored, models.PROBABILITY).where(F.col("metric").isin(wanted))
     overwrite_parquet(sizes.unionByName(quality), layout.metrics)
     overwrite_parquet(scored.select(feat.LABEL, F.col(models.PROBABILITY).alias("probability")), layout.scores)
-    _mark_complete(spark, layout)
-    return read_parquet(spark, layout.metrics)
+    runs.publish(layout.root)
+    return layout
+
+
+def served_layout(data: EncounterData, params: models.ForestParams = models.ForestParams()) -> ModelLayout:
+    """The published model for this input and these settings; trains it when
+    there is none."""
+    run = model_runs(data, "admission", params).current()
+    return ModelLayout(run) if run else train_admission_model(data, params)
+
 
+def admission_model(data: EncounterData, params: models.ForestParams = models.ForestParams()) -> PipelineModel:
+    return models.load_model(served_layout(data, params).model)
 
-def admission_model(data: EncounterData, layout: ModelLayout,
-                    params: models.ForestParams = models.ForestParams()) -> PipelineModel:
-    """The stored served model; trains and stores it when absent."""
-    if not _is_complete(data.spark, layout):
-        train_admission_model(data, layout, params)
-    return models.load_model(layout.model)
 
+def use_saved_departments(data: EncounterData, layout: ModelLayout) -> EncounterData:
+    """``data`` with the department numbering the model was trained on. A
+    department that came later has no number there and counts as missing."""
+    data.dim_department = read_parquet(data.spark, layout.departments)
+    return data
 
-def compare_models(data: EncounterData, layout: ModelLayout,
-                   params: models.ForestParams = models.ForestParams()) -> DataFrame:
+
+def compare_models(data: EncounterData, params: models.ForestParams = models.ForestParams()) -> ModelLayout:
     """Fit the forest and the logistic regression on one stratified split
     of the exploration set, rank them by test ROC-AUC (a tie goes to the
-    first listed) and store the best model and its test scores."""
+    first listed) and publish the models, their test scores and the ranking."""
     spark = data.spark
+    runs = model_runs(data, "comparison", params)
+    layout = ModelLayout(runs.new_run())
     split = store_split(spark, feat.exploration_set(data.silver), layout)
     train, test = split_part(split, "train"), split_part(split, "test")
     spec = models.EXPLORATION_FEATURES
@@ -189,22 +184,14 @@ def compare_models(data: EncounterData, layout: ModelLayout,
     rank = Window.orderBy(F.desc_nulls_last("roc_auc"), F.asc("_order"))
     table = table.withColumn("best", F.row_number().over(rank) == 1).orderBy("_order").drop("_order")
     overwrite_parquet(table, layout.metrics)
-    _mark_complete(spark, layout)
-    return read_parquet(spark, layout.metrics)
-
-
-def comparison(data: EncounterData, layout: ModelLayout,
-               params: models.ForestParams = models.ForestParams()) -> DataFrame:
-    if not _is_complete(data.spark, layout):
-        compare_models(data, layout, params)
-    return read_parquet(data.spark, layout.metrics)
+    runs.publish(layout.root)
+    return layout
 
 
-def best_model_evaluation(data: EncounterData, layout: ModelLayout,
-                          params: models.ForestParams = models.ForestParams()) -> DataFrame:
+def best_model_evaluation(data: EncounterData, params: models.ForestParams = models.ForestParams()) -> DataFrame:
     """Full test-split evaluation of the model compare_models chose."""
     spark = data.spark
-    table = comparison(data, layout, params)
-    best = table.where(F.col("best")).select("model").first()["model"]
-    scores = read_parquet(spark, f"{layout.root}/{best}_scores")
-    return binary_metrics(scores, "score")
+    run = model_runs(data, "comparison", params).current()
+    layout = ModelLayout(run) if run else compare_models(data, params)
+    best = read_parquet(spark, layout.metrics).where("best").select("model").first()["model"]
+    return binary_metrics(read_parquet(spark, f"{layout.root}/{best}_scores"), "score")

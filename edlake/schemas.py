@@ -19,9 +19,6 @@ REQUIRED_HEADERS: tuple[str, ...] = (
     "Patient Waittime",
 )
 
-# Optional header carried by some exports.
-NOTE_HEADER = "Intake Note"
-
 
 def raw_column_name(header: str) -> str:
     """Column name of a CSV header in the bronze table: lower-case words

@@ -82,3 +82,9 @@ def test_shape_guard_never_rejects_a_parsable_text(spark):
                         F.coalesce(*[F.try_to_timestamp("v", F.lit(f)) for f in TIMESTAMP_FORMATS])
                         .cast("timestamp_ntz").alias("u")).collect()
     assert all(r["g"] == r["u"] for r in guarded)
+
+
+def test_numbers_beyond_doubles_are_missing(spark):
+    from edlake.functions.text import plain_double
+    rows = spark.createDataFrame([("1e999",), ("-1e999",), ("1e3",)], "x string")
+    assert [r[0] for r in rows.select(plain_double("x")).collect()] == [None, None, 1000.0]

@@ -25,7 +25,24 @@ def test_fact_join_is_broadcast(spark, small_dir):
 
 def test_dimension_skips_the_deduplication_shuffle(spark, small_dir):
     plan = executed_plan(EncounterData(spark, small_dir).dim_department)
-    assert "min(file_ordinal" not in plan
+    assert "AS delivery" not in plan
+
+
+def test_cleaning_has_no_single_task_and_two_row_shuffles(spark, small_dir):
+    """With nothing small enough to broadcast, as on a large input."""
+    limits = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    data = EncounterData(spark, small_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = data.silver._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+    assert "SinglePartition" not in plan and "Window" not in plan
+    by_file = plan.count("Exchange hashpartitioning(source_file")
+    # The rows and two reads of the manifest by file, then the rows by all columns.
+    assert (by_file, plan.count("Exchange ")) == (3, 4)
 
 
 def test_scan_prunes_columns(spark, small_dir):

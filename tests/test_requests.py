@@ -59,3 +59,16 @@ def test_summaries(requests):
               for r in req.request_volume_by_client(requests).collect()}
     assert volume[(dt.date(2024, 2, 1), "dashboard")] == (1, 1, 1)
     assert sum(v[0] for v in volume.values()) == 9
+
+
+@pytest.mark.parametrize("tail", [" xyz", "{}", " {}", "] {}", "} {}", ", {}", ', "w": 2', "]", "}", ", null"])
+def test_text_after_the_object_makes_a_body_invalid(spark, tail):
+    rows = spark.createDataFrame([(1, T0, "dashboard", BODIES[0] + tail), (2, T0, "dashboard", BODIES[0] + " \n")], schemas.ADMISSION_REQUESTS)
+    got = {r["request_id"]: r["body_ok"] for r in req.parse_admission_requests(rows).collect()}
+    assert got == {1: False, 2: True}
+
+
+def test_numbers_beyond_doubles_are_missing(spark):
+    body = BODIES[0].replace('"age": 45', '"age": "1e999"').replace('"wait_time_minutes": 30', '"wait_time_minutes": 1e999')
+    row = req.parse_admission_requests(spark.createDataFrame([(1, T0, "dashboard", body)], schemas.ADMISSION_REQUESTS)).first()
+    assert row["age"] is None and row["wait_time_minutes"] is None
