@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edlake import config, schemas
-from edlake.operators import cleaning, profiling, reports, warehouse
+from edlake.operators import cleaning, profiling, reports, visits, warehouse
 from edlake.plans import jobs
 from edlake.plans.context import EncounterData
 from edlake.plans.published import PublishedRuns, snapshot_key
@@ -309,3 +309,22 @@ def site_intake_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("rows_kept").alias("rows_kept"),
         F.coalesce(F.sum("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
     ).withColumn("late_share", F.try_divide(F.col("late_rows").cast("double"), F.col("rows_kept")))
+
+
+# Encounters in time --------------------------------------------------------
+
+def readmissions_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.readmissions(_data(spark, data_dir).silver)
+
+
+def prior_utilisation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.prior_utilisation(_data(spark, data_dir).silver)
+
+
+def wait_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.wait_time_drift(_data(spark, data_dir).silver)
+
+
+def waiting_room_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = _data(spark, data_dir)
+    return visits.waiting_room_census(data.silver, data.intake_files)
