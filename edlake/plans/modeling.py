@@ -19,9 +19,10 @@ from edlake.plans.context import EncounterData
 from edlake.plans.incremental import IncrementalSilver
 from edlake.sources.sinks import overwrite_parquet, read_parquet
 
-# Number of delivery-ordered batches the incremental loaders split the
-# files into when run as a whole job (the loaders accept any batch size).
-INCREMENTAL_BATCHES = 4
+# Files that a batch of the incremental loaders takes at most; smaller inputs
+# are still loaded in several batches.
+FILES_PER_BATCH = 2000
+LEAST_BATCHES = 4
 
 
 def _data(spark: SparkSession, data_dir: str) -> EncounterData:
@@ -170,15 +171,17 @@ def request_volume_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _incremental(spark: SparkSession, data_dir: str, keep_daily: bool) -> IncrementalSilver:
     data = _data(spark, data_dir)
-    loader = IncrementalSilver(spark, config.run_folder(spark, data_dir, "incremental"), keep_daily=keep_daily)
+    # The same folder each time, so that a call goes on where the last stopped.
+    root = f"{config.dataset_root(spark, data_dir)}/incremental/{'daily' if keep_daily else 'silver'}"
+    loader = IncrementalSilver(spark, root, keep_daily=keep_daily)
     files = data.intake_files.count()
-    loader.run(data.intake_files, data.encounter_intake, max(1, -(-files // INCREMENTAL_BATCHES)))
+    loader.run(data.intake_files, data.encounter_intake, min(FILES_PER_BATCH, max(1, -(-files // LEAST_BATCHES))))
     return loader
 
 
 def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every intake file in delivery-ordered batches into a fresh
-    incremental store and return the loaded silver table."""
+    """Load the intake files that the input's incremental store lacks, in
+    delivery-ordered batches, and return the loaded silver table."""
     return _incremental(spark, data_dir, keep_daily=False).silver()
 
 
