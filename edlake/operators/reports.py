@@ -139,18 +139,6 @@ REPORTS = ReportRegistry()
 REPORTS.register("daily_volume", lambda gold: daily_volume(gold["daily"]))
 REPORTS.register("department_metrics", lambda gold: department_metrics(gold["department_waits"]))
 
-# The same two published reports as SQL text, for callers who keep their
-# reports as SQL; register_sql adds more.
-SQL_REPORTS = ReportRegistry()
-SQL_REPORTS.register_sql("daily_volume", """
-    SELECT event_date, total_encounters, avg_wait_time_minutes, admission_rate
-    FROM gold_daily_volume
-    ORDER BY event_date ASC NULLS LAST""")
-SQL_REPORTS.register_sql("department_metrics", """
-    SELECT department, total_encounters, avg_wait_time_minutes, admission_rate
-    FROM gold_department_waits
-    ORDER BY total_encounters DESC, department ASC""")
-
 
 def named_report(gold: Mapping[str, DataFrame], name: str = "daily_volume",
                  registry: ReportRegistry = REPORTS) -> DataFrame:

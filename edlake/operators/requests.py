@@ -129,20 +129,16 @@ def request_volume_by_client(requests: DataFrame) -> DataFrame:
     """Requests, valid requests and repeated bodies per (month, client).
 
     A body is repeated when a byte-identical body arrived earlier (ties in
-    time broken by request id). The first arrival per body comes from a
-    map-side combined aggregate joined back on the body, which AQE splits
-    when one body is very common.
+    time broken by request id). So all requests but the first of each body are
+    repeats, and counting those firsts by client and month is enough: no join
+    on bodies, however common one of them is.
     """
-    checked = validate_scoring_rows(parse_admission_requests(requests)).select(
-        "request_id", "received_at", "client", "valid"
-    )
-    first = requests.groupBy("body").agg(F.min(F.struct("received_at", "request_id")).alias("_first"))
-    marked = requests.select("request_id", "body").join(first, "body").select(
-        "request_id", (F.col("_first.request_id") != F.col("request_id")).alias("repeated")
-    )
-    rows = checked.join(marked, "request_id")
-    return rows.groupBy(F.trunc(F.to_date("received_at"), "month").alias("month_start"), "client").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("valid"), 1)).alias("valid_requests"),
-        F.count(F.when(F.col("repeated"), 1)).alias("repeated_bodies"),
-    )
+    month = F.trunc(F.to_date("received_at"), "month").alias("month_start")
+    counts = validate_scoring_rows(parse_admission_requests(requests)).groupBy(month, "client").agg(
+        F.count(F.lit(1)).alias("requests"), F.count(F.when(F.col("valid"), 1)).alias("valid_requests"))
+    arrival = F.struct("received_at", "request_id", "client")
+    first = requests.groupBy("body").agg(F.min(arrival).alias("first")).select("first.*").groupBy(month, "client").agg(
+        F.count(F.lit(1)).alias("bodies"))
+    return counts.join(first, ["month_start", "client"], "left").select(
+        "month_start", "client", "requests", "valid_requests",
+        (F.col("requests") - F.coalesce("bodies", F.lit(0))).alias("repeated_bodies"))

@@ -83,6 +83,15 @@ def gold_department_waits(fact: DataFrame) -> DataFrame:
     return fact.groupBy("department_id", "department").agg(*kpi_columns())
 
 
+def department_waits(silver: DataFrame) -> DataFrame:
+    """:func:`gold_department_waits` straight from silver: rows are summed up
+    by name first, so one scan is enough and only names get numbered."""
+    known = ~is_missing_category("department")
+    number = F.row_number().over(Window.partitionBy(known).orderBy("department"))
+    grouped = silver.groupBy("department").agg(*kpi_columns())
+    return grouped.select(F.when(known, number).cast("bigint").alias("department_id"), *grouped.columns)
+
+
 def department_daily_kpis(fact: DataFrame) -> DataFrame:
     return fact.groupBy(
         F.col("date_id").alias("event_date"), "department", "department_id"

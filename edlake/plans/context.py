@@ -78,7 +78,7 @@ class EncounterData:
 
     @cached_property
     def department_waits(self) -> DataFrame:
-        return warehouse.gold_department_waits(self.fact)
+        return warehouse.department_waits(self.silver)
 
     def gold(self) -> dict[str, DataFrame]:
         return {"daily": self.daily, "department_waits": self.department_waits}

@@ -2,7 +2,9 @@ import datetime as dt
 
 import fixtures
 import pytest
+from pyspark.sql import functions as F
 
+from edlake.operators.warehouse import gold_department_waits
 from edlake.plans import catalog, jobs
 from edlake.plans.context import EncounterData
 from edlake.operators.reports import UnknownReport
@@ -58,12 +60,31 @@ def test_named_report(spark, f2):
             catalog.named_report(spark, f2, bad)
 
 
-def test_sql_reports_match_dataframe_reports(spark, f2):
-    from edlake.operators.reports import SQL_REPORTS
-    gold = EncounterData(spark, f2).gold()
-    for name in ("daily_volume", "department_metrics"):
-        assert [tuple(r) for r in SQL_REPORTS.run(name, gold).collect()] == \
-            [tuple(r) for r in catalog.named_report(spark, f2, name).collect()]
+def test_a_report_can_be_sql_text(spark, f2):
+    from edlake.operators.reports import ReportRegistry
+    registry = ReportRegistry()
+    registry.register_sql("encounters", "SELECT sum(total_encounters) AS n FROM gold_department_waits")
+    data = EncounterData(spark, f2)
+    assert registry.run("encounters", data.gold()).first()["n"] == data.silver.count()
+
+
+def test_department_kpis_from_silver_equal_those_from_the_fact(spark, f2):
+    data = EncounterData(spark, f2)
+    rows = [sorted(map(str, df.collect())) for df in (data.department_waits, gold_department_waits(data.fact))]
+    assert rows[0] == rows[1]
+
+
+def test_reports_follow_changed_input(spark, f2):
+    def encounters():
+        return sum(r["total_encounters"] for r in catalog.named_report(spark, f2, "department_metrics").collect())
+
+    before = encounters()
+    row = EncounterData(spark, f2).silver.select("source_file").limit(1)
+    more = EncounterData(spark, f2).encounter_intake.join(row, "source_file").limit(1).withColumns(
+        {"patient_id": F.lit("MRN000000999"), "patient_age": F.lit("50"), "patient_waittime": F.lit("5"), "patient_satisfaction_score": F.lit("5")})
+    more.write.mode("append").parquet(f"{f2}/encounter_intake.parquet")
+    spark.catalog.refreshByPath(f2)
+    assert encounters() == before + 1
 
 
 def test_parquet_view(spark, f2, scratch):
