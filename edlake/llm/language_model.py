@@ -41,6 +41,8 @@ UPDATES = 3
 #: Part of the way to the observed counts that an update goes, and the counts
 #: that hold a feature back.
 RATE, DRAG = 0.6, 4.0
+#: Bound of a weight, so that products of exponentials stay finite.
+LARGEST = 20.0
 END = np.uint64(0x656E64)
 _SLICE = 1 << 16
 _CLASS_SHAPE, _WORD_SHAPE = (FEATURES, BUCKETS, CLASSES + 2), (2, BUCKETS, WORDS_OF_CLASS)
@@ -172,19 +174,25 @@ class Slice:
         return (mix(values) >> np.uint64(52)).astype(np.uint16)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(1, keepdims=True)
-    return logits
+class Factors:
+    """The model's exponentials. Weights of a context add up, so their
+    exponentials multiply, and a task takes each only once."""
 
+    def __init__(self, model: LanguageModel):
+        classes, words = (np.exp(np.clip(x, -LARGEST, LARGEST)) for x in model.tables)
+        self.classes, self.words = list(classes), list(words)
+        self.prior, self.word_prior = np.exp(model.prior), np.exp(model.word_prior)
 
-def _probabilities(model: LanguageModel, part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Of every class at every token, and of every word of a head class."""
-    classes, words = model.tables
-    outer = sum(classes[k][b] for k, b in enumerate(part.features)) + model.prior
-    inner = sum(words[k][b] for k, b in enumerate(part.inner_features)) + model.word_prior[part.classes[part.inner]]
-    return _softmax(outer), _softmax(inner)
+    def probabilities(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
+        """Of every class at every token, and of every word of a head class."""
+        outer = np.take(self.classes[0], part.features[0], axis=0)
+        outer *= self.prior
+        inner = np.take(self.word_prior, part.classes[part.inner], axis=0)
+        for product, tables, buckets in ((outer, self.classes[1:], part.features[1:]), (inner, self.words, part.inner_features)):
+            for table, b in zip(tables, buckets, strict=True):
+                product *= np.take(table, b, axis=0)
+            product /= product.sum(1, keepdims=True)
+        return outer, inner
 
 
 def _observed(shared):
@@ -204,17 +212,16 @@ def _observed(shared):
 
 def _expected(shared):
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = Factors(shared.value)
         outer, inner = np.zeros(_CLASS_SHAPE, np.float32), np.zeros(_WORD_SHAPE, np.float32)
         for batch in batches:
             for _, _, words in word_slices(batch.column(0), most=_SLICE):
                 part = Slice(shared.value, words)
-                found = _probabilities(shared.value, part)
+                found = factors.probabilities(part)
                 for table, buckets, p in ((outer, part.features, found[0]), (inner, part.inner_features, found[1])):
+                    places = np.arange(table.shape[2])
                     for k, b in enumerate(buckets):
-                        if len(b):
-                            order = np.argsort(b, kind="stable")
-                            used, first = np.unique(b[order], return_index=True)
-                            table[k][used] += np.add.reduceat(p[order], first, axis=0)
+                        np.add.at(table[k].reshape(-1), (b.astype(np.int64)[:, None] * table.shape[2] + places).ravel(), p.ravel())
         yield from parts_of(np.concatenate([outer.ravel(), inner.ravel()]))
 
     return expect
@@ -223,10 +230,11 @@ def _expected(shared):
 def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: LanguageModel = shared.value
+        factors = Factors(model)
         for batch in batches:
             for at, to, words in word_slices(batch.column(1), most=_SLICE):
                 part = Slice(model, words)
-                outer, inner = _probabilities(model, part)
+                outer, inner = factors.probabilities(part)
                 found = np.log10(outer[np.arange(len(part.classes)), part.classes].astype(np.float64))
                 found[part.inner] += np.log10(inner[np.arange(len(part.inner)), part.slots].astype(np.float64) + 1e-30)
                 counts = model.counts[part.place] if len(model.counts) else np.zeros(len(found))
