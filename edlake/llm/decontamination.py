@@ -5,10 +5,12 @@ TF-IDF vectors over hashed words, and a randomised singular value decomposition
 finds the directions that carry most of the corpus and of the benchmark. Each
 task adds its passages up with random signs in a matrix of a few rows; the sum
 of these, of a fixed size, is what gets decomposed. A passage that holds a whole item has a cosine
-of item length to passage length with it; half of that makes a candidate.
+of item length to passage length with it. A fifth of that makes a candidate, as
+a passage may cover only two thirds of a long item, and a paraphrase keeps only
+some of its words, often the common ones.
 
 A candidate counts if the longest common subsequence of words covers most of
-the item. For a looser match, as a paraphrase gives, the end of the item, where
+the item; where too few of its words are near at all, that isn't worked out. For a looser match, as a paraphrase gives, the end of the item, where
 a question has its answer, must be there as well.
 """
 
@@ -29,12 +31,14 @@ CHUNK = 24
 BUCKETS = 1 << 15
 RANK, CORPUS_ROWS = 128, 64
 #: Share of the cosine of a passage that holds the whole item.
-CANDIDATE = 0.5
+CANDIDATE = 0.2
 #: Shares of an item's words in order: enough alone, or enough with the answer.
-VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.65, 0.6
+VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.55, 0.6
 #: Items are compared in pieces of this many words at most, and must match word
 #: for word, side by side, if they have fewer than SHORT.
 PIECE, SHORT = 64, 8
+#: Bits that words are marked in, to tell early that too many are missing.
+MARKS = 1024
 #: Items that one pass over the documents looks for.
 ITEMS = 4096
 
@@ -99,6 +103,25 @@ def _sketch(weights: np.ndarray, rows: int):
     return sketch
 
 
+def _marks(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Bits of the words in each range. A bit of one range that another lacks
+    is a word that the other lacks."""
+    held = np.zeros((len(bounds) - 1, MARKS), bool)
+    held[np.repeat(np.arange(len(held)), np.diff(bounds)), (hashes % np.uint64(MARKS)).astype(np.int64)] = True
+    return np.packbits(held, axis=1).view(np.uint64)
+
+
+def _marks_near(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Bits of every passage with at least PIECE words before and after it."""
+    own, reach = _marks(hashes, bounds), -(-PIECE // CHUNK)
+    near = own.copy()
+    for k in range(1, reach + 2):
+        near[:-k] |= own[k:]
+        if k <= reach:
+            near[k:] |= own[:-k]
+    return near
+
+
 def common_words(x: list[int], y: list[int]) -> int:
     """Length of the longest common subsequence, by bit-parallel steps."""
     places: dict[int, int] = {}
@@ -106,8 +129,8 @@ def common_words(x: list[int], y: list[int]) -> int:
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(x)) - 1
     state = full
-    for word in y:
-        here = state & places.get(word, 0)
+    for found in filter(None, map(places.get, y)):
+        here = state & found
         state = (state + here | state - here) & full
     return len(x) - state.bit_count()
 
@@ -153,6 +176,9 @@ def _search(shared):
         items: Items = shared.value
         rows = np.vstack([items.basis * items.weights[:, None], np.zeros((1, RANK), np.float32)])
         squares = items.weights**2
+        sizes = np.array([len(p) for p in items.pieces])
+        marks = _marks(np.array([h for p in items.pieces for h in p], np.uint64), np.append(0, np.cumsum(sizes)))
+        most_absent = (1 - PARAPHRASE) * sizes + 1e-6
         for batch in batches:
             found: dict[tuple, float] = {}
             for at, _, words in word_slices(batch.column(1), most=1 << 16):
@@ -162,7 +188,10 @@ def _search(shared):
                 length = np.sqrt(length)
                 # cosine >= CANDIDATE * min(1, item length / passage length)
                 least = CANDIDATE * np.minimum(length[:, None], items.lengths[None, :])
-                for chunk, k in zip(*(x.tolist() for x in np.nonzero(sums @ items.vectors.T >= np.maximum(least, 1e-6))), strict=True):
+                chunks, which = np.nonzero(sums @ items.vectors.T >= np.maximum(least, 1e-6))
+                absent = np.bitwise_count(marks[which] & ~_marks_near(words.hashes, bounds)[chunks]).sum(1)
+                close = absent <= most_absent[which]
+                for chunk, k in zip(chunks[close].tolist(), which[close].tolist(), strict=True):
                     text = int(np.searchsorted(words.bounds, bounds[chunk], "right")) - 1
                     piece = items.pieces[k]
                     a = max(words.bounds[text], bounds[chunk] - len(piece))

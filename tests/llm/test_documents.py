@@ -88,6 +88,21 @@ def test_benchmark_items_are_found_whole_and_reworded(spark):
     assert benchmark_matches(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_long_reworded_items_are_found_wherever_they_start(spark):
+    rng = random.Random(8)
+    items = [made_up(300 + i, 45 + i % 20) for i in range(24 * 4)]
+    texts = []
+    for i, item in enumerate(items):
+        words = item.split()
+        answer = len(words) - max(3, len(words) // 4)
+        for k in rng.sample(range(answer), int(len(words) * (0.44, 0.39, 0.34, 0.3)[i // 24])):
+            words[k] = f"other{rng.randrange(10**6)}"
+        texts.append(" ".join([made_up(500 + i, 48 + i % 24), *words, made_up(700 + i, 90)]))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmark_matches(table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(len(items))]
+
+
 def test_language_model_counts_and_beats_word_frequency(spark):
     phrases = ["the old harbour lamp burns all night", "seven green letters lie under the window", "a quiet river carries moss to the sea"]
     rng = random.Random(3)
