@@ -1,8 +1,8 @@
 """Text quality from pooled random-indexing word vectors.
 
 Every word and every word shape has a fixed random index vector. A word's
-context vector is the sum of the index vectors around it, gathered over the
-training texts. A document is the mean of its words' context vectors and of
+context vector is the sum of the index vectors around it, gathered over
+all texts, labelled or not. A document is the mean of its words' context vectors and of
 their shapes' index vectors; the length of a mean of index vectors tells how
 much the text repeats itself. A network with one hidden layer turns that into
 a probability, and a temperature fitted on rows it hasn't seen calibrates it.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edlake.llm.samples import bounded_sample
+from edlake.llm.sums import PARTS, array_sum, in_few_tasks, parts_of
 from edlake.llm.tables import stored, unused_name
 from edlake.llm.words import SHAPE, Words, sum_rows, word_slices
 
@@ -46,7 +47,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.argsort(at, kind="stable")
             bounds = np.searchsorted(at[order], np.arange(BUCKETS + 1))
             sums += sum_rows(beside[order], bounds)
-    yield pa.record_batch([pa.array([sums.astype(np.float32).tobytes()], pa.binary())], ["sums"])
+    yield from parts_of(sums)
 
 
 def _pooled(words: Words, contexts: np.ndarray) -> np.ndarray:
@@ -102,8 +103,9 @@ def _trained(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality", max_rows: int = MAX_ROWS) -> QualityModel:
-    """Fit on the texts of about ``max_rows`` rows of ``labels`` (``id_col``
-    and a 0/1 ``label_col``; null labels don't count). Only vectors reach the
+    """Gather word vectors from all ``docs``, then fit on the texts of about
+    ``max_rows`` rows of ``labels`` (``id_col`` and a 0/1 ``label_col``; null
+    labels don't count). Only vectors reach the
     driver, never texts. Without labelled texts every score is 0.5."""
     labels = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     chosen = bounded_sample(labels, "id", max_rows)
@@ -111,8 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     # The sample has a bounded number of rows, so it can go to every task.
     rows = stored(texts.join(F.broadcast(chosen), "id").repartition(12, "id"), "quality-sample")
 
-    sums = [np.frombuffer(r[0], np.float32) for r in rows.select("text").mapInArrow(_contexts, "sums binary").toLocalIterator()]
-    contexts = np.sum(sums, axis=0).reshape(BUCKETS, SIZE) if sums else np.zeros((BUCKETS, SIZE), np.float32)
+    contexts = array_sum(in_few_tasks(texts.select("text")).mapInArrow(_contexts, PARTS), (BUCKETS, SIZE))
     contexts = (contexts / (np.linalg.norm(contexts, axis=1, keepdims=True) + 1e-6)).astype(np.float32)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

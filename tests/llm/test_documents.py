@@ -136,6 +136,20 @@ def test_quality_on_made_up_junk(spark):
     assert {r.score for r in score_quality(docs, fit_quality(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_quality_knows_words_of_unlabelled_texts_by_their_company(spark):
+    rng = random.Random(4)
+    known, new = ([[f"{a}{b}word" for a in letters for b in "aeiou"] for letters in pair] for pair in (("bcdfg", "klmnp"), ("hjqrs", "tvwxz")))
+
+    def text(words):
+        return " ".join(rng.choices(words, k=60))
+
+    texts = [text(known[i % 2]) for i in range(200)] + [text(known[i % 2] + new[i % 2]) for i in range(200)] + [text(new[i % 2]) for i in range(40)]
+    docs = table(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in score_quality(docs.where("doc_id >= 400"), fit_quality(docs.where("doc_id < 400"), labels)).collect()}
+    assert all((scores[i] > 0.5) == bool(i % 2) for i in range(400, 440))
+
+
 def test_languages_and_spans(spark):
     speech = {"en": "the of and when this house with they would".split(), "fr": "les des une dans avec pour être où déjà".split(), "el": "και του είναι στην από".split()}
     rng = random.Random(2)
