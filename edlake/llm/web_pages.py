@@ -27,11 +27,14 @@ from edlake.llm.samples import bounded_sample
 from edlake.llm.tables import stored
 from edlake.llm.words import sum_rows, word_slices
 
-#: Pages that a model is fitted on at most, about, and blocks of such a page.
-MAX_PAGES, MAX_BLOCKS = 1200, 100
+#: Pages that a model is fitted on at most, about, and their characters together:
+#: where pages are long on average it takes fewer of them, whole and of any length.
+MAX_PAGES, MAX_CHARS = 1200, 60_000_000
+#: Blocks that training reads in one go; longer pages are cut into several windows.
+WINDOW = 100
 PATH, WORDS, EXTRA, HIDDEN = 40, 16, 4, 16
 INPUT = PATH + WORDS + EXTRA
-UPDATES, PAGES_A_STEP = 120, 64
+UPDATES, WINDOWS_A_STEP = 120, 64
 _PAGES_AT_ONCE = 512
 
 #: Elements whose content is never text of the page.
@@ -210,7 +213,9 @@ class BlockLabeller:
         return np.hstack(states) @ self.layers[6] + self.layers[7] > 0
 
 
-def _fit(pages: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> BlockLabeller:
+def _fit(windows: list[tuple[np.ndarray, np.ndarray, np.ndarray, int]]) -> BlockLabeller:
+    """``windows``: vectors with and without the marks of main text, labels, and
+    the number of blocks of the whole page."""
     rng = np.random.default_rng(13)
     layers = []
     for _ in range(2):
@@ -218,11 +223,11 @@ def _fit(pages: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> BlockLabelle
                    np.repeat([1.0, 0, 0, 0], HIDDEN)]
     layers = [v.astype(np.float32) for v in [*layers, rng.normal(0, 0.1, 2 * HIDDEN), np.zeros(1)]]
     first, second = [np.zeros_like(v) for v in layers], [np.zeros_like(v) for v in layers]
-    t = 0
-    for _ in range(-(-UPDATES * PAGES_A_STEP // max(1, len(pages)))):
-        order = rng.permutation(len(pages))
-        for k in range(0, len(order), PAGES_A_STEP):
-            chosen = [pages[i] for i in order[k:k + PAGES_A_STEP]]
+    t, share = 0, np.mean([len(w[2]) / w[3] for w in windows]) if windows else 1.0
+    for _ in range(-(-UPDATES * WINDOWS_A_STEP // max(1, len(windows)))):
+        order = rng.permutation(len(windows))
+        for k in range(0, len(order), WINDOWS_A_STEP):
+            chosen = [windows[i] for i in order[k:k + WINDOWS_A_STEP]]
             x = np.vstack([p[int(rng.random() < 0.5)] for p in chosen])
             y = np.concatenate([p[2] for p in chosen])
             sizes = np.array([len(p[2]) for p in chosen])
@@ -230,7 +235,7 @@ def _fit(pages: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> BlockLabelle
             read = [_read(x, steps[d], *layers[3 * d:3 * d + 3], keep=True) for d in (0, 1)]
             states = np.hstack([r[0] for r in read])
             # Pages weigh the same, however many blocks they have.
-            error = (_sigmoid(states @ layers[6] + layers[7]) - y) / np.repeat(sizes, sizes) / len(sizes)
+            error = (_sigmoid(states @ layers[6] + layers[7]) - y) / np.repeat([p[3] for p in chosen], sizes) / (len(sizes) * share)
             slope = np.outer(error, layers[6]).astype(np.float32)
             slopes = [s for d in (0, 1) for s in _back(x, steps[d], layers[3 * d + 1], read[d][1], slope[:, d * HIDDEN:(d + 1) * HIDDEN])]
             slopes += [states.T @ error, np.array([error.sum()])]
@@ -247,19 +252,24 @@ def _lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for page in batch.column(0).to_pylist():
             blocks = page_blocks(page)
-            if 0 < len(blocks) <= MAX_BLOCKS:
-                rows.append([v.tobytes() for v in (block_vectors([blocks]), block_vectors([blocks], hidden=True), taught_labels(blocks))])
-        yield pa.record_batch([pa.array([r[k] for r in rows], pa.binary()) for k in range(3)], ["shown", "hidden", "labels"])
+            if not blocks:
+                continue
+            page_rows, n = (block_vectors([blocks]), block_vectors([blocks], hidden=True), taught_labels(blocks)), -(-len(blocks) // WINDOW)
+            cuts = [len(blocks) * k // n for k in range(n + 1)]
+            rows += [[*(v[a:b].tobytes() for v in page_rows), len(blocks)] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        yield pa.record_batch([*(pa.array([r[k] for r in rows], pa.binary()) for k in range(3)), pa.array([r[3] for r in rows], pa.int64())],
+                              ["shown", "hidden", "labels", "blocks"])
 
 
 def fit_block_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", max_pages: int = MAX_PAGES) -> BlockLabeller:
-    """Fit on about ``max_pages`` whole pages with up to MAX_BLOCKS blocks."""
+    """Fit on about ``max_pages`` whole pages, or MAX_CHARS if that is less."""
     rows = pages.where(F.length(html_col) > 0).select(F.col(id_col).alias("id"), F.col(html_col).alias("html"))
-    rows = stored(bounded_sample(rows, "id", max_pages).repartition(8, "id").sortWithinPartitions("id"), "pages")
-    found = rows.select("html").mapInArrow(_lessons, "shown binary, hidden binary, labels binary").collect()
+    length = rows.agg(F.avg(F.length("html"))).first()[0] or 1
+    rows = stored(bounded_sample(rows, "id", min(max_pages, MAX_CHARS / length)).repartition(8, "id").sortWithinPartitions("id"), "pages")
+    found = rows.select("html").mapInArrow(_lessons, "shown binary, hidden binary, labels binary, blocks long").collect()
     found = sorted(found, key=lambda r: (crc32(r[0]), r[0]))
-    return _fit([(np.frombuffer(a, np.float32).reshape(-1, INPUT), np.frombuffer(b, np.float32).reshape(-1, INPUT), np.frombuffer(c, np.float32))
-                 for a, b, c in found])
+    return _fit([(np.frombuffer(a, np.float32).reshape(-1, INPUT), np.frombuffer(b, np.float32).reshape(-1, INPUT), np.frombuffer(c, np.float32), n)
+                 for a, b, c, n in found])
 
 
 def main_texts(pages: DataFrame, model: BlockLabeller, html_col: str = "html") -> DataFrame:

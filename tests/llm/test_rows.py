@@ -55,6 +55,18 @@ def test_main_text_with_and_without_marks(spark):
     assert main_texts(pages.limit(0), fit_block_labeller(pages.limit(0))).count() == 0
 
 
+def test_labeller_learns_from_long_pages(spark):
+    def long_page(i):
+        menu = "".join(f"<li><a href='/{k}'>Section {k * i % 97}</a></li>" for k in range(60))
+        text = "".join(f"<p>Paragraph {k} of story {i} tells at some length what happened by the river.</p>" for k in range(80 + i % 50))
+        return f"<html><body><nav><ul>{menu}</ul></nav><article>{text}</article><footer><p>Imprint {i}</p></footer></body></html>"
+
+    pages = spark.createDataFrame([(i, long_page(i)) for i in range(120)], "page_id long, html string")
+    for r in main_texts(pages, fit_block_labeller(pages)).collect():
+        blocks = r.text.split("\n\n")
+        assert len(blocks) == 80 + r.page_id % 50 and all(b.startswith("Paragraph") for b in blocks)
+
+
 def test_blocks_survive_broken_markup():
     blocks = page_blocks("a<b>b</i></div></p> c &lt;d&gt; <a href='x>y'>e</a><p>1 < 2<script>never closed <p>x")
     assert [b.text for b in blocks] == ["ab", "c <d> e", "1 < 2"]
