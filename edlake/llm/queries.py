@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from edlake.llm.decontamination import benchmark_matches
 from edlake.llm.language_model import score_texts
 from edlake.llm.languages import fit_languages, label_languages
+from edlake.llm.manifest import prove_rows, record_hash
 from edlake.llm.mixing import mixed_times
 from edlake.llm.near_duplicates import near_duplicates
 from edlake.llm.nearest import nearest_vectors
@@ -99,3 +100,16 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix of one and a half times the corpus takes each document."""
     docs = read_table(spark, data_dir, "documents")
     return mixed_times(docs, source_weights(docs))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents by language, and every document's proof. To
+    show that it finds changes, about one in seven is checked with n_chars off
+    by one."""
+    docs = read_table(spark, data_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaf = record_hash("doc_id", "source", "lang", "n_chars", "text")
+    now = record_hash("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    leaves = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("group"), leaf.alias("leaf"), F.when(changed, now).alias("now"))
+    return prove_rows(leaves).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
