@@ -17,6 +17,7 @@ from edlake.llm.near_duplicates import near_duplicates
 from edlake.llm.nearest import nearest_vectors
 from edlake.llm.quality import fit_quality, score_quality
 from edlake.llm.samples import fold_of
+from edlake.llm.similarity_join import similar_documents
 from edlake.llm.tables import new_folder, read_table
 from edlake.llm.token_files import read_token_files, with_checksum, write_token_files
 from edlake.llm.web_pages import fit_block_labeller, main_texts
@@ -59,6 +60,11 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def document_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of all documents whose three-word shingles nearly agree."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
+
+
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document by a model of four fifths of them."""
     held_out = fold_of("doc_id", 5) == 1

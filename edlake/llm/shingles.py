@@ -37,6 +37,16 @@ def shingle_sets(words: Words, width: int = WIDTH) -> tuple[np.ndarray, np.ndarr
     return values, np.searchsorted(texts, np.arange(len(counts) + 1))
 
 
+def checksums(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two sums over every set, whatever its order; equal sets have equal ones."""
+    sums = (np.zeros(len(bounds) - 1, np.uint64), np.zeros(len(bounds) - 1, np.uint64))
+    full = np.flatnonzero(np.diff(bounds))
+    if len(full):
+        sums[0][full] = np.add.reduceat(values, bounds[:-1][full])
+        sums[1][full] = np.add.reduceat(values * (values >> np.uint64(7) | np.uint64(1)), bounds[:-1][full])
+    return sums
+
+
 def min_hashes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """SAMPLES MinHash values for every non-empty set, one row each."""
     starts = bounds[:-1][np.diff(bounds) > 0]

@@ -10,7 +10,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
-from edlake.llm import language_model, near_duplicates, queries
+from edlake.llm import clusters, language_model, near_duplicates, queries
 from edlake.llm.decontamination import benchmark_matches
 from edlake.llm.languages import fit_languages, label_languages
 from edlake.llm.mixing import mixed_times, source_targets
@@ -65,7 +65,7 @@ def test_near_duplicates_equal_all_pairs(spark):
 
 
 def test_a_large_cluster_in_blocks_loses_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1500)
+    monkeypatch.setattr(clusters, "BLOCK_SHINGLES", 1500)
     rng, base = random.Random(5), made_up(9, 120).split()
     texts = []
     for i in range(90):
