@@ -15,6 +15,7 @@ from edlake.llm.manifest import prove_rows, record_hash
 from edlake.llm.mixing import mixed_times
 from edlake.llm.near_duplicates import near_duplicates
 from edlake.llm.nearest import nearest_vectors
+from edlake.llm.phrases import collocations
 from edlake.llm.quality import fit_quality, score_quality
 from edlake.llm.samples import fold_of
 from edlake.llm.similarity_join import similar_documents
@@ -119,3 +120,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     leaves = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("group"), leaf.alias("leaf"), F.when(changed, now).alias("now"))
     return prove_rows(leaves).select(
         F.col("id").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language in all documents that stick together most."""
+    return collocations(read_table(spark, data_dir, "documents"))

@@ -10,15 +10,13 @@ quotients are merged by adding the counts of equal entries.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
 
 from edlake.llm.words import mix
 
 LONGEST = 4
-#: Bits of the quotient that is stored as a number of entries.
-SLOT_BITS = 8
+#: Entries that a slot has, about.
+SLOT_SIZE = 16
 _ROUNDS = 4
 
 
@@ -70,49 +68,38 @@ def shard_of(entries: np.ndarray, bits: int) -> np.ndarray:
 
 
 def write_filter(entries: np.ndarray, counts: np.ndarray, bits: int) -> bytes:
-    """Sorted entries of one filter. The filter's number and the rest of the
-    quotient aren't repeated: 2**SLOT_BITS sizes of runs tell it. Counts take a
-    byte each, larger ones stand at the end."""
-    slots = (entries[:, 0] << np.uint64(bits)) >> np.uint64(64 - SLOT_BITS)
-    runs = np.bincount(slots.astype(np.int64), minlength=1 << SLOT_BITS).astype(np.uint32)
-    # What is left of the first half after the quotient, in as few bytes as hold it.
-    rest = np.ascontiguousarray((entries[:, 0] << np.uint64(bits + SLOT_BITS)).byteswap()).view(np.uint8).reshape(-1, 8)
-    kept = -(-(64 - bits - SLOT_BITS) // 8)
+    """Sorted entries of one filter, whose number is the first ``bits`` bits of
+    their quotient. The bits after those are given by the number of entries in
+    each slot; the remainder follows in full. Counts take a byte each, larger
+    ones stand at the end."""
+    slots = min(32, max(1, len(entries) // SLOT_SIZE).bit_length() - 1)
+    quotient = bits + slots
+    at = (entries[:, 0] << np.uint64(bits)) >> np.uint64(64 - slots) if slots else np.zeros(len(entries), np.uint64)
+    runs = np.bincount(at.astype(np.int64), minlength=1 << slots).astype(np.uint32)
+    rest = np.ascontiguousarray((entries[:, 0] << np.uint64(quotient)).byteswap()).view(np.uint8).reshape(-1, 8)
     large = counts > 254
-    return b"".join([runs.tobytes(), rest[:, :kept].tobytes(), entries[:, 1].tobytes(),
+    return b"".join([bytes([slots]), runs.tobytes(), rest[:, :_bytes_after(quotient)].tobytes(), entries[:, 1].tobytes(),
                      np.where(large, 255, counts).astype(np.uint8).tobytes(), counts[large].astype(np.int64).tobytes()])
 
 
+def _bytes_after(quotient: int) -> int:
+    return -(-(64 - quotient) // 8)
+
+
 def read_filter(data: bytes, shard: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    runs = np.frombuffer(data, np.uint32, 1 << SLOT_BITS)
-    n, kept, at = int(runs.sum()), -(-(64 - bits - SLOT_BITS) // 8), runs.nbytes
+    """The entries and counts of ``write_filter``."""
+    slots = data[0]
+    runs = np.frombuffer(data, np.uint32, 1 << slots, 1)
+    n, quotient, at = int(runs.sum()), bits + slots, 1 + runs.nbytes
+    kept = _bytes_after(quotient)
     rest = np.zeros((n, 8), np.uint8)
     rest[:, :kept] = np.frombuffer(data, np.uint8, n * kept, at).reshape(n, kept)
-    first = rest.view(np.uint64).ravel().byteswap() >> np.uint64(bits + SLOT_BITS)
-    first |= np.repeat(np.arange(1 << SLOT_BITS, dtype=np.uint64), runs) << np.uint64(64 - bits - SLOT_BITS)
-    if bits:
-        first |= np.uint64(shard) << np.uint64(64 - bits)
+    first = rest.view(np.uint64).ravel().byteswap() >> np.uint64(quotient)
+    if quotient:
+        start = (shard << slots) + np.repeat(np.arange(1 << slots, dtype=np.uint64), runs)
+        first |= start << np.uint64(64 - quotient)
     second = np.frombuffer(data, np.uint64, n, at + n * kept)
     counts = np.frombuffer(data, np.uint8, n, at + n * (kept + 8)).astype(np.int64)
     large = counts == 255
     counts[large] = np.frombuffer(data, np.int64, int(large.sum()), at + n * (kept + 9))
     return np.stack([first, second], axis=1), counts
-
-
-def merged(filters: Iterable[tuple[np.ndarray, np.ndarray]], most: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of filters. Entries are added up whenever as many new ones have
-    come as were left the last time, so memory follows the distinct entries."""
-    waiting, n, limit = [], 0, most
-
-    def add_up() -> tuple[np.ndarray, np.ndarray]:
-        entries = np.concatenate([e for e, _ in waiting]) if waiting else np.zeros((0, 2), np.uint64)
-        return counted(entries, np.concatenate([c for _, c in waiting]) if waiting else np.zeros(0, np.int64))
-
-    for entries, counts in filters:
-        waiting.append((entries, counts))
-        n += len(entries)
-        if n > limit:
-            waiting = [add_up()]
-            n = len(waiting[0][0])
-            limit = max(most, 2 * n)
-    return add_up()
