@@ -1,17 +1,19 @@
 """Links inside clusters of similar sets, around the pivot of each.
 
-Members are compared with their pivot on full sets. Pairs of members are
-compared inside the cluster: sketches, bitmaps of the sets, rule out most pairs
-by the population count of their XOR, and full sets decide the others.
-Distances obey the triangle inequality, so members that are near the pivot need
-no comparison with each other, nor with members much farther from it. Clusters
-beyond one block are cut into blocks by distance, each block pair being its own
-piece of work.
+Members of a cluster are compared with each other in pieces of bounded size.
+Sketches, bitmaps of the sets, come first: the population count of their XOR
+rules out most pairs. Only texts that may have a link are then read again for
+their full sets.
+
+A cluster beyond one block is cut into blocks by the exact distance of its
+members from the pivot, each block pair being its own piece of work. Distances
+obey the triangle inequality, so members that are near the pivot need no
+comparison with each other, nor with members much farther from it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -60,10 +62,36 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["pivot", "id", "size", "distance"])
 
 
-def _links_within(ids: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray, near: np.ndarray,
+class Sketches:
+    """Parity bitmaps of the sets of a piece, whose lengths are powers of two.
+    A longer one is folded to the length of a shorter one to be compared."""
+
+    def __init__(self, sketches: Sequence[bytes]):
+        self.sketches = [np.frombuffer(s, np.uint64) for s in sketches]
+        lengths = np.array([len(s) for s in self.sketches])
+        self.rows = [(np.flatnonzero(lengths == n), np.stack([s for s in self.sketches if len(s) == n])) for n in np.unique(lengths)]
+
+    def flips(self, i: int) -> np.ndarray:
+        """In how many bits each bitmap differs from that of member ``i``."""
+        mine, out = self.sketches[i], np.zeros(len(self.sketches), np.int64)
+        for at, theirs in self.rows:
+            n = min(len(mine), theirs.shape[1])
+            both = np.bitwise_xor.reduce(theirs.reshape(len(at), -1, n), axis=1) ^ np.bitwise_xor.reduce(mine.reshape(-1, n), axis=0)
+            out[at] = np.bitwise_count(both).sum(1)
+        return out
+
+
+def _fits(i: int, sizes: np.ndarray, sketches: Sketches, percent: int, most_flips: MostFlips) -> np.ndarray:
+    """Which members of a piece may be linked with member ``i``."""
+    fit = (sketches.flips(i) <= most_flips(sizes + sizes[i])) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
+    fit[i] = False
+    return fit
+
+
+def _links_within(ids: np.ndarray, sets: list[np.ndarray], sketches: Sketches, near: np.ndarray,
                   percent: int, most_flips: MostFlips) -> list[tuple[int, int]]:
-    """Links that join the members of a block pair, one for each join.
-    ``near``: members known to be linked with the pivot, hence joined."""
+    """Links that join the members of a piece, one for each join. ``near``:
+    members known to be linked with the pivot, hence joined."""
     n = len(ids)
     group = np.arange(n)
     if near.any():
@@ -71,11 +99,10 @@ def _links_within(ids: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray,
     out = []
     sizes = np.array([len(s) for s in sets])
     for i in np.flatnonzero(~near):
-        flips = np.bitwise_count(sketches ^ sketches[i]).sum(1)
-        fit = (flips <= most_flips(sizes + sizes[i])) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
-        fit[i] = False
-        for j in np.flatnonzero(fit)[np.argsort(flips[fit], kind="stable")]:
-            if group[i] == group[j] or (j < i and not near[j]):
+        fit = _fits(i, sizes, sketches, percent, most_flips) & (group != group[i])
+        fit[:i] &= near[:i]
+        for j in np.flatnonzero(fit):
+            if group[i] == group[j]:
                 continue
             common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if _linked(common, sizes[i] + sizes[j] - common, percent):
@@ -84,86 +111,111 @@ def _links_within(ids: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray,
     return out
 
 
-def _compare_blocks(percent: int, most_flips: MostFlips):
+def _by_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[tuple]]]:
+    """Pieces and the columns of their rows. Rows come sorted by piece; a piece
+    may span batches."""
+    now, rows = None, []
+    for batch in batches:
+        for piece, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if piece != now:
+                if len(rows) > 1:
+                    yield now, list(zip(*rows, strict=True))
+                now, rows = piece, []
+            rows.append(row)
+    if len(rows) > 1:
+        yield now, list(zip(*rows, strict=True))
+
+
+def _possible(percent: int, most_flips: MostFlips):
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The members of every piece that may have a link in it."""
+        for piece, (ids, near, sizes, sketches) in _by_piece(batches):
+            near, sizes, sketches = np.array(near), np.array(sizes), Sketches(sketches)
+            found = np.zeros(len(ids), bool)
+            for i in np.flatnonzero(~near):
+                fit = _fits(i, sizes, sketches, percent, most_flips)
+                found |= fit
+                found[i] |= fit.any()
+            yield pa.record_batch([pa.array([piece] * int(found.sum()), pa.string()), pa.array(np.array(ids)[found]), pa.array(near[found])],
+                                  ["piece", "id", "near"])
+
+    return possible
+
+
+def _compare(percent: int, most_flips: MostFlips):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by piece of work; a piece may span batches."""
-        now, rows = None, []
-
-        def links() -> pa.RecordBatch:
-            found = []
-            if len(rows) > 1:
-                ids, near, sets, sketches = zip(*rows, strict=True)
-                found = _links_within(np.array(ids), [np.frombuffer(s, np.uint64) for s in sets],
-                                      np.frombuffer(b"".join(sketches), np.uint64).reshape(len(rows), -1),
-                                      np.array(near), percent, most_flips)
-            return pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-        for batch in batches:
-            for piece, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if piece != now:
-                    yield links()
-                    now, rows = piece, []
-                rows.append(row)
-        yield links()
+        for _, (ids, near, sets, sketches) in _by_piece(batches):
+            found = _links_within(np.array(ids), [np.frombuffer(s, np.uint64) for s in sets], Sketches(sketches), np.array(near), percent, most_flips)
+            yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return compare
 
 
-def _pieces(members: DataFrame, percent: int) -> DataFrame:
-    """(piece, id, near): which members of a cluster are compared together.
+def _blocks(members: DataFrame, percent: int) -> DataFrame:
+    """(piece, id, near): which members of clusters beyond one block are compared.
 
-    A cluster of up to BLOCK_SHINGLES shingles is one piece. Members of a
-    larger one fall in zones by their distance from the pivot and in blocks
-    within a zone; blocks meet unless all their members are near the pivot or
-    their zones lie too far apart for a link.
+    Members fall in zones by their distance from the pivot and in blocks within
+    a zone; blocks meet unless all their members are near the pivot or their
+    zones lie too far apart for a link.
     """
     limit = 1 - percent / 100
     near = F.col("distance") <= limit
     reach = int(np.ceil(ZONES * limit))
-    cluster = members.groupBy("pivot").agg(
-        F.count("*").alias("n"), F.sum("size").alias("total"), F.count(F.when(~near, 1)).alias("far"))
-    open_ = cluster.where("far > 0 and n > 1")
-    rows = members.join(open_, "pivot").withColumn("near", near)
-    small = rows.where(F.col("total") <= BLOCK_SHINGLES).select(
-        F.concat_ws("/", "pivot").alias("piece"), "id", "near")
-
-    large = rows.where(F.col("total") > BLOCK_SHINGLES).withColumn(
+    open_ = members.groupBy("pivot").agg(F.count(F.when(~near, 1)).alias("far")).where("far > 0")
+    rows = members.join(open_, "pivot", "left_semi").withColumn("near", near).withColumn(
         "zone", F.when(near, F.least(F.floor(F.col("distance") * ZONES), F.lit(reach - 1)))
         .otherwise(F.greatest(F.floor(F.col("distance") * ZONES), F.lit(reach))).cast("int"))
-    zones = large.groupBy("pivot", "zone").agg(F.ceil(F.sum("size") * 2 / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    zones = rows.groupBy("pivot", "zone").agg(F.ceil(F.sum("size") * 2 / BLOCK_SHINGLES).cast("int").alias("blocks"))
     zones = zones.groupBy("pivot").agg(F.map_from_entries(F.collect_list(F.struct("zone", "blocks"))).alias("zones"))
-    large = large.join(zones, "pivot").withColumn(
+    rows = rows.join(zones, "pivot").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.element_at("zones", F.col("zone"))).cast("int"))
-    large = large.withColumn("other", F.explode(F.expr(f"""
+    rows = rows.withColumn("other", F.explode(F.expr(f"""
         flatten(transform(filter(map_keys(zones), z -> abs(z - zone) <= {reach + 1} and greatest(z, zone) >= {reach}),
                           z -> transform(sequence(0, zones[z] - 1), b -> struct(z, b))))""")))
     mine = F.struct(F.col("zone").alias("z"), F.col("block").alias("b"))
     theirs = F.struct(F.col("other.z").alias("z"), F.col("other.b").alias("b"))
-    large = large.select(
+    return rows.select(
         F.concat_ws("/", "pivot", F.to_json(F.least(mine, theirs)), F.to_json(F.greatest(mine, theirs))).alias("piece"),
         "id", "near")
-    return small.union(large)
 
 
 def components_of(texts: DataFrame, members: DataFrame, sets_of: Callable, percent: int, most_flips: MostFlips) -> DataFrame:
     """``node`` and ``component`` of the texts that have links.
 
     ``texts`` has id and text, ``members`` the distinct (pivot, id) pairs of
-    clusters. ``sets_of`` turns texts into their sorted shingle hashes and a
-    sketch, in batches."""
-    wanted = members.select("id").union(members.select("pivot")).distinct()
-    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("mark")
-    marked = texts.select("*", mark).join(F.broadcast(wanted.select(mark).distinct()), "mark", "left_semi").drop("mark")
-    sets = stored(marked.join(wanted, "id", "left_semi").mapInArrow(sets_of, _SETS), "sets")
+    clusters, without the pivots themselves. ``sets_of`` turns texts into their
+    sorted shingle hashes and a sketch, in batches."""
+    pivots = members.select("pivot", F.col("pivot").alias("id")).distinct()
+    everyone = stored(members.union(pivots), "clusters")
+    size = F.expr("octet_length(shingles) div 8").alias("size")
+    light = stored(_sets(texts, everyone, sets_of).select("id", size, "sketch"), "sketches")
+    clusters = everyone.join(light.select("id", "size"), "id").groupBy("pivot").agg(F.sum("size").alias("total"))
+    clusters = stored(clusters.select("pivot", (F.col("total") > BLOCK_SHINGLES).alias("large")), "sizes")
+
+    large = stored(members.join(clusters.where("large"), "pivot", "left_semi"), "large-clusters")
+    sets = stored(_sets(texts, large.select("id").union(large.select("pivot")), sets_of), "sets")
     theirs = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    pairs = members.join(sets, "id").join(theirs, "pivot").select("pivot", "id", "shingles", "pivot_shingles")
-    members = stored(pairs.mapInArrow(_distances, "pivot long, id long, size long, distance double"), "distances")
+    pairs = large.join(sets, "id").join(theirs, "pivot").select("pivot", "id", "shingles", "pivot_shingles")
+    measured = stored(pairs.mapInArrow(_distances, "pivot long, id long, size long, distance double"), "distances")
     # A hair above the limit, so that rounding never breaks a link.
-    near = members.where(F.col("distance") <= 1 - percent / 100 + 1e-12).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+    near = measured.where(F.col("distance") <= 1 - percent / 100 + 1e-12).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+
+    small = everyone.join(clusters.where("not large"), "pivot", "left_semi")
+    pieces = small.select(F.col("pivot").cast("string").alias("piece"), "id", F.lit(False).alias("near")).union(_blocks(measured, percent))
+    pieces = pieces.join(light, "id").select("piece", "id", "near", "size", "sketch").repartition("piece").sortWithinPartitions("piece")
+    possible = stored(pieces.mapInArrow(_possible(percent, most_flips), "piece string, id long, near boolean"), "possible")
+    sets = stored(_sets(texts, possible, sets_of), "sets")
+    work = possible.join(sets, "id").select("piece", "id", "near", "shingles", "sketch").repartition("piece").sortWithinPartitions("piece")
+    return connected_components(near.union(work.mapInArrow(_compare(percent, most_flips), _LINKS)))
 
-    work = _pieces(members, percent).join(sets, "id").select("piece", "id", "near", "shingles", "sketch")
-    more = work.repartition("piece").sortWithinPartitions("piece").mapInArrow(_compare_blocks(percent, most_flips), _LINKS)
-    return connected_components(near.union(more))
+
+def _sets(texts: DataFrame, wanted: DataFrame, sets_of: Callable) -> DataFrame:
+    """The full sets of the texts whose id is in ``wanted``. A bounded filter
+    keeps most others from being shuffled."""
+    wanted = wanted.select("id").distinct()
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("mark")
+    marked = texts.select("*", mark).join(F.broadcast(wanted.select(mark).distinct()), "mark", "left_semi").drop("mark")
+    return marked.join(wanted, "id", "left_semi").mapInArrow(sets_of, _SETS)
 
 
 def with_components(sketched: DataFrame, classes: DataFrame, joined: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ PERCENT = 90
 WIDTH = 3
 #: Buckets that shingles are counted in to order them.
 BUCKETS = 1 << 20
-#: Bits of a set's bitmap.
+#: Bits of a set's bitmap at least.
 BITS = 512
 
 _SETS = "id long, size long, low long, high long, group_low long, group_high long, keys array<long>"
@@ -93,11 +93,12 @@ def _prefixes(width: int, percent: int, ranks: np.ndarray) -> Callable:
     return prefixes
 
 
-def parity_bitmaps(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A bitmap for every set, in which each shingle flips one of BITS bits."""
-    sets = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    flips = np.bincount(sets * BITS + (values % np.uint64(BITS)).astype(np.int64), minlength=(len(bounds) - 1) * BITS)
-    return np.packbits((flips & 1).astype(np.uint8).reshape(-1, BITS), axis=1)
+def parity_bitmap(values: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit. It has a power of two of
+    bits, BITS at least and about one for each shingle."""
+    bits = max(BITS, 1 << (len(values).bit_length() - 1)) if len(values) else BITS
+    flips = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8))
 
 
 def _full_sets(width: int) -> Callable:
@@ -106,10 +107,10 @@ def _full_sets(width: int) -> Callable:
             ids = batch.column(0).to_numpy()
             for at, to, words in word_slices(batch.column(1)):
                 values, bounds = shingle_sets(words, width)
+                sets = [values[x:y] for x, y in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.record_batch([
-                    pa.array(ids[at:to]),
-                    pa.array([values[x:y].tobytes() for x, y in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
-                    pa.array([x.tobytes() for x in parity_bitmaps(values, bounds)], pa.binary()),
+                    pa.array(ids[at:to]), pa.array([x.tobytes() for x in sets], pa.binary()),
+                    pa.array([parity_bitmap(x).tobytes() for x in sets], pa.binary()),
                 ], ["id", "shingles", "sketch"])
 
     return full_sets
@@ -118,7 +119,8 @@ def _full_sets(width: int) -> Callable:
 def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
     """(pivot, group): distinct pairs of groups that share a prefix shingle and
     a range of sizes with the pivot."""
-    rows = stored(groups.select("group", "size", F.explode("keys").alias("key")), "prefixes")
+    # Both uses of these rows share one shuffle.
+    rows = groups.select("group", "size", F.explode("keys").alias("key")).repartition("key")
     common = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     # Sizes of linked sets lie in the same range or in adjacent ones.
     range_ = F.floor(F.log(F.col("size")) / log(100 / percent) + 1e-9).cast("int")

@@ -6,7 +6,8 @@ import re
 import numpy as np
 import pytest
 
-from edlake.llm.similarity_join import parity_bitmaps, prefix_lengths, similar_documents
+from edlake.llm.clusters import Sketches
+from edlake.llm.similarity_join import parity_bitmap, prefix_lengths, similar_documents
 
 
 def shingle_set(text, width):
@@ -61,6 +62,6 @@ def test_no_documents(spark):
 def test_prefixes_and_bitmaps_lose_no_link():
     assert prefix_lengths(np.array([0, 1, 9, 10, 11, 100]), 90).tolist() == [0, 1, 1, 2, 2, 11]
     rng = np.random.default_rng(3)
-    x, y = (np.unique(rng.integers(0, 2000, 300).astype(np.uint64)) for _ in range(2))
-    maps = parity_bitmaps(np.concatenate([x, y]), np.array([0, len(x), len(x) + len(y)]))
-    assert np.bitwise_count(maps[0] ^ maps[1]).sum() <= len(np.setxor1d(x, y))
+    x, y = (np.unique(rng.integers(0, 20_000, n).astype(np.uint64)) for n in (1100, 900))
+    flips = Sketches([parity_bitmap(s).tobytes() for s in (x, y)]).flips(0)
+    assert flips[0] == 0 and 200 < flips[1] <= len(np.setxor1d(x, y))
