@@ -16,6 +16,8 @@ which keeps the bucketing monotone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,33 +112,33 @@ def classification_report(df: DataFrame, label: str = "admitted", prediction: st
 
 
 def score_steps(df: DataFrame, score: str = "score", label: str = "admitted",
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS, by: Sequence[str] = ()) -> DataFrame:
     """Per distinct score: ``pos``, ``neg`` (rows at that score) and
     ``tp``, ``fp`` (rows scoring at least that score), plus the class totals
     ``P`` and ``N`` on every row. Rows with a NULL score or label are left
-    out."""
+    out. With ``by``, a few columns without NULLs, each group has its own."""
     rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-    per_score = rows.groupBy(F.col(score).alias("score")).agg(
+    per_score = rows.groupBy(*by, F.col(score).alias("score")).agg(
         F.count(F.when(F.col(label) == 1, 1)).alias("pos"),
         F.count(F.when(F.col(label) == 0, 1)).alias("neg"),
     )
     per_score = per_score.withColumn(
         "bucket", F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets)).cast("int")
     )
-    totals = per_score.groupBy("bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
+    totals = per_score.groupBy(*by, "bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
     # Offsets: positives and negatives in strictly higher ranges.
-    above = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    above = Window.partitionBy(*by).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
-        "bucket",
+        *by, "bucket",
         F.coalesce(F.sum("bpos").over(above), F.lit(0)).alias("pos_above"),
         F.coalesce(F.sum("bneg").over(above), F.lit(0)).alias("neg_above"),
         F.sum("bpos").over(everything).alias("P"),
         F.sum("bneg").over(everything).alias("N"),
     )
-    within = Window.partitionBy("bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    return per_score.join(F.broadcast(offsets), "bucket").select(
-        "score", "pos", "neg",
+    within = Window.partitionBy(*by, "bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    return per_score.join(F.broadcast(offsets), [*by, "bucket"]).select(
+        *by, "score", "pos", "neg",
         (F.col("pos_above") + F.sum("pos").over(within)).cast("bigint").alias("tp"),
         (F.col("neg_above") + F.sum("neg").over(within)).cast("bigint").alias("fp"),
         F.col("P").cast("bigint").alias("P"), F.col("N").cast("bigint").alias("N"),
@@ -160,21 +162,21 @@ def roc_curve(df: DataFrame, score: str = "score", label: str = "admitted",
 
 
 def roc_auc(df: DataFrame, score: str = "score", label: str = "admitted",
-            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One row: positives, negatives and the exact ROC-AUC (ties count one
+            buckets: int = DEFAULT_BUCKETS, by: Sequence[str] = ()) -> DataFrame:
+    """One row (for each group of ``by``): positives, negatives and the exact ROC-AUC (ties count one
     half), the trapezoid area under the curve. NULL when a class is
     absent.
 
     Each distinct score adds ``neg * (positives above it + pos / 2)``, so
     the sum needs no ordering beyond the running counts."""
-    steps = score_steps(df, score, label, buckets)
-    out = steps.agg(
+    steps = score_steps(df, score, label, buckets, by)
+    out = steps.groupBy(*by).agg(
         F.coalesce(F.max("P"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.max("N"), F.lit(0)).cast("bigint").alias("negatives"),
         F.sum(F.col("neg") * ((F.col("tp") - F.col("pos")) + F.col("pos") / 2.0)).alias("_u"),
     )
     return out.select(
-        "positives", "negatives",
+        *by, "positives", "negatives",
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("_u") / (F.col("positives") * F.col("negatives"))).alias("auc"),
     )

@@ -7,11 +7,13 @@ cluster's shared ``spark.checkpoint.dir`` and return the stored table.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edlake import config, schemas
-from edlake.operators import cleaning, profiling, reports, visits, warehouse
+from edlake.operators import cleaning, forecasting, profiling, release, reports, visits, warehouse
 from edlake.plans import jobs
 from edlake.plans.context import EncounterData
 from edlake.plans.published import PublishedRuns, snapshot_key
@@ -328,3 +330,21 @@ def wait_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def waiting_room_census(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _data(spark, data_dir)
     return visits.waiting_room_census(data.silver, data.intake_files)
+
+
+def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every site's daily volume, write the forecast table and return
+    it."""
+    data = _data(spark, data_dir)
+    path = config.table_path(spark, data_dir, "daily_volume_forecast")
+    overwrite_parquet(forecasting.volume_forecast(data.silver, data.intake_files), path)
+    return read_parquet(spark, path)
+
+
+def deidentified_encounters(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Write and return the encounter table for research. Tables made with one
+    secret ``key`` have the same tokens; without one, a new key is drawn and
+    forgotten, so that the tokens fit no other table."""
+    path = config.table_path(spark, data_dir, "deidentified_encounters")
+    overwrite_parquet(release.deidentified(_data(spark, data_dir).silver, key or secrets.token_bytes(32)), path)
+    return read_parquet(spark, path)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edlake import config
+from edlake.operators import drift, models
 from edlake.operators import features as feat
-from edlake.operators import models
 from edlake.operators import requests as req
-from edlake.plans import training
+from edlake.plans import training, validation
 from edlake.plans.context import EncounterData
 from edlake.plans.incremental import IncrementalSilver
 from edlake.sources.sinks import overwrite_parquet, read_parquet
@@ -135,6 +135,23 @@ def best_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.best_model_evaluation(_data(spark, data_dir))
 
 
+def calibrate_admission_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the served model's probabilities, save the correction with it and
+    return both for the test split."""
+    return validation.calibrated_test_scores(_data(spark, data_dir))
+
+
+def time_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.time_split_evaluation(_data(spark, data_dir))
+
+
+def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each month's valid requests from the training data."""
+    data = _data(spark, data_dir)
+    checked = req.validate_scoring_rows(req.parse_admission_requests(data.admission_requests))
+    return drift.feature_drift(checked.where("valid"), feat.training_set(data.fact))
+
+
 # Scoring requests -------------------------------------------------------
 
 def parse_admission_requests(spark: SparkSession, data_dir: str) -> DataFrame:

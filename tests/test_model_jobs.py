@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from edlake.operators import features as feat
 from edlake.operators import models
-from edlake.plans import training
+from edlake.plans import training, validation
 from edlake.plans.context import EncounterData
 from edlake.plans.published import PublishedRuns, snapshot_key
 
@@ -71,3 +71,47 @@ def test_comparison_picks_the_better_model(spark, small_dir):
     metrics = {r["metric"]: r["value"] for r in training.best_model_evaluation(data, SMALL).collect()}
     assert metrics["tp"] + metrics["fp"] + metrics["fn"] + metrics["tn"] == table[0]["test_rows"]
     assert metrics["roc_auc"] == pytest.approx(max(r["roc_auc"] for r in table))
+
+
+def test_a_saved_forest_scores_as_the_fitted_one(spark, small_dir, served):
+    rows = spark.read.parquet(served.rows)
+    saved = models.load_model(served.model)
+    assert saved.forest is not None
+    both = models.predict(saved, models.predict(saved.pipeline, rows).withColumnRenamed(models.PROBABILITY, "p").drop(models.PREDICTION))
+    gap = both.agg(F.count("*"), F.max(F.abs(F.col("p") - F.col(models.PROBABILITY)))).first()
+    assert gap[0] == rows.count() and gap[1] < 1e-9
+
+
+@pytest.mark.parametrize("least_unseen", [100, 10**9])
+def test_calibration_rises_and_is_saved_with_the_model(spark, small_dir, served, monkeypatch, least_unseen):
+    monkeypatch.setattr(validation, "LEAST_UNSEEN", least_unseen)
+    data = EncounterData(spark, small_dir)
+    layout = served if least_unseen == 100 else training.train_admission_model(data, SMALL)
+    curve = validation.calibration_curve(data, layout, SMALL)
+    assert validation.calibration_curve(data, layout, SMALL).uid == curve.uid
+    rows = validation.calibrated_test_scores(data, SMALL).orderBy("probability").collect()
+    after = [r["calibrated_probability"] for r in rows]
+    assert len(rows) == spark.read.parquet(layout.scores).count() and after == sorted(after) and 0 <= after[0] <= after[-1] <= 1
+    share = sum(r["admitted"] for r in rows) / len(rows)
+    assert abs(sum(after) / len(rows) - share) < 0.1
+
+    def error(name):
+        return sum((r[name] - r["admitted"]) ** 2 for r in rows) / len(rows)
+
+    assert error("calibrated_probability") <= error("probability") + 0.01
+
+
+def test_time_split_trains_on_earlier_months_only(spark, small_dir):
+    data = EncounterData(spark, small_dir)
+    months = [r[0] for r in data.fact.where("admitted is not null and date_id is not null").groupBy(
+        F.trunc("date_id", "month").alias("m")).count().orderBy("m").collect()]
+    tested = months[-(-(-len(months) // 5)):]
+    rows = validation.time_split_evaluation(data, SMALL).collect()
+    for name in ("random_forest", "gradient_boosting"):
+        mine = {r["test_month"]: r for r in rows if r["model"] == name}
+        assert set(mine) == {None, *tested}
+        whole = mine.pop(None)
+        assert whole["test_rows"] == sum(r["test_rows"] for r in mine.values()) and whole["roc_auc"] > 0.55
+        labelled = data.fact.where("admitted is not null and date_id is not null").count()
+        assert whole["train_rows"] + whole["test_rows"] == labelled
+        assert whole["brier_score"] == pytest.approx(sum(r["test_rows"] * r["brier_score"] for r in mine.values()) / whole["test_rows"])
