@@ -74,8 +74,8 @@ def _running(rows: DataFrame, group: list[str], place: str, order: list[str], va
 def mixed_times(docs: DataFrame, weights: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", budget: float = BUDGET, most_repeats: float = MOST_REPEATS) -> DataFrame:
     """One row per document: ``id_col``, ``size`` in words, its source's
-    ``source_size`` and ``target``, ``times`` (how often the mix takes it) and
-    ``taken`` (the words of those times).
+    ``source_size`` and ``target``, ``times`` (how often the mix takes it) and,
+    before that, ``taken`` (the words of those times).
 
     ``weights`` has a ``source`` and a positive ``weight`` for each source; a
     null source is one too. Documents are numbered by id; null and wordless
@@ -92,7 +92,8 @@ def mixed_times(docs: DataFrame, weights: DataFrame, seed: int = 0, id_col: str
     targets = targets.select(F.col("source").alias("_source"), "source_size", "target")
     queued = queued.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "place")
     passes = F.sequence(F.lit(0), F.lit(int(-(-most_repeats // 1)) - 1))
-    finish = (F.col("queued") + F.col("turn") * F.col("source_size")) / F.col("target")
+    # A source without words has no target and is served at once.
+    finish = F.try_divide(F.col("queued") + F.col("turn") * F.col("source_size"), F.col("target"))
     # Targets add up to the budget, so the mix ends close to finish time 1.
     served = queued.withColumn("turn", F.explode(passes)).withColumn("finish", F.coalesce(finish, F.lit(0.0)))
     served = served.where("finish < 2").withColumn("place", F.col("finish") / 2)
@@ -100,4 +101,4 @@ def mixed_times(docs: DataFrame, weights: DataFrame, seed: int = 0, id_col: str
     total = targets.agg(F.sum("target").alias("total"))
     taken = served.join(F.broadcast(total)).where(F.col("served") <= F.col("total") + 0.5).groupBy("id").agg(F.count("*").alias("times"))
     out = queued.join(taken, "id", "left").withColumn("times", F.coalesce("times", F.lit(0)))
-    return out.select(F.col("id").alias(id_col), "size", "source_size", "target", "times", (F.col("size") * F.col("times")).alias("taken"))
+    return out.select(F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times")

@@ -37,10 +37,14 @@ INPUT = PATH + WORDS + EXTRA
 UPDATES, WINDOWS_A_STEP = 120, 64
 _PAGES_AT_ONCE = 512
 
-#: Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|title|textarea|select|button|svg|iframe|object|canvas"
+#: Elements whose content isn't markup and never text of the page. It ends with
+#: the page if they are not closed, as does a tag.
+_RAW = "script|style|noscript|template|title|textarea|iframe"
+#: Elements with markup that is never text of the page: the next of their tags.
+#: Where that isn't the closing one, only the tag itself is left out.
+_WIDGETS = {tag: re.compile(rf"<(/?){tag}\b[^>]*>", re.I) for tag in ("select", "button", "svg", "object", "canvas")}
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
+    rf"""<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)|<[!?][^>]*(?:>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|</?[a-z][^<>]*>""", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
@@ -82,7 +86,7 @@ def page_blocks(page: str) -> list[Block]:
             text.clear()
         linked = 0
 
-    for found in _TOKEN.finditer(page):
+    while found := _TOKEN.search(page, at):
         if found.start() > at:
             text.append(page[at:found.start()])
             if links:
@@ -92,6 +96,12 @@ def page_blocks(page: str) -> list[Block]:
         if tag is None:
             continue
         tag = tag.lower()
+        if tag in _WIDGETS:
+            opened = not found[2] and not found[4].endswith("/")
+            end = _WIDGETS[tag].search(page, at) if opened else None
+            if end and end[1]:
+                at = end.end()
+            continue
         if tag in _INLINE:
             if tag == "a":
                 links = 0 if found[2] else 1

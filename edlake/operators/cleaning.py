@@ -11,7 +11,8 @@ The steps run in this order, which decides what counts as a duplicate:
 
 Rows meet the manifest of files once, which carries each file's validity and
 delivery time, and are then grouped by the compared columns, with a partial
-step before the shuffle. No step needs the files in one order.
+step before the shuffle. Files have numbers in the order of their delivery, and
+the smallest number of a group gives its file.
 """
 
 from __future__ import annotations
@@ -61,6 +62,16 @@ def derive_event_time(df: DataFrame, formats: Sequence[str] = TIMESTAMP_FORMATS)
     )
 
 
+def delivery_order(manifest: DataFrame) -> DataFrame:
+    """``source_file``, ``received_at`` and ``delivery``, a number that rises with
+    the time of delivery and then with the file's name: the millisecond, and the
+    place among its files."""
+    millisecond = F.coalesce(F.unix_millis(F.col("received_at").cast("timestamp")), F.lit(0)).alias("at")
+    files = manifest.groupBy(millisecond).agg(F.array_sort(F.collect_list(F.struct("received_at", "source_file"))).alias("files"))
+    files = files.select("at", F.posexplode("files").alias("place", "file"))
+    return files.select("file.*", (F.shiftleft("at", 20) + F.col("place")).alias("delivery"))
+
+
 def deduplicate(scan: DataFrame, manifest: DataFrame,
                 columns: Sequence[str] = DEDUP_COLUMNS) -> DataFrame:
     """Keep one copy of rows equal in ``columns`` (NULL equals NULL),
@@ -70,11 +81,11 @@ def deduplicate(scan: DataFrame, manifest: DataFrame,
     ``columns`` plus ``source_file``, ``received_at`` and ``copies`` (the
     number of rows the group had).
     """
-    files = manifest.select("source_file", "received_at")
-    delivery = F.struct("received_at", "source_file")
-    groups = scan.join(files, "source_file").groupBy(*columns).agg(
-        F.min(delivery).alias("delivery"), F.count(F.lit(1)).alias("copies"))
-    return groups.select(*columns, "copies", "delivery.*")
+    files = delivery_order(manifest)
+    # Numbers alone are aggregated, so rows are hashed and never sorted.
+    groups = scan.join(files.select("source_file", "delivery"), "source_file").groupBy(*columns).agg(
+        F.min("delivery").alias("delivery"), F.count(F.lit(1)).alias("copies"))
+    return groups.join(files, "delivery").select(*columns, "copies", "received_at", "source_file")
 
 
 def coerce_numeric(df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from math import log10
@@ -17,6 +18,7 @@ from edlake.llm.mixing import mixed_times, source_targets
 from edlake.llm.quality import fit_quality, score_quality
 from edlake.llm.tables import new_folder
 from edlake.llm.token_files import read_token_files, with_checksum, write_token_files
+from edlake.llm.web_pages import page_blocks
 
 DOCS = "doc_id long, text string, lang string, source string, size int"
 WORDS = ["stone", "river", "under", "walks", "green", "quiet", "seven", "letter", "window", "carry", "moss", "harbour", "lamp", "thirty", "plain"]
@@ -222,3 +224,39 @@ def test_pipeline_on_odd_tables(spark, data_root):
         docs = spark.createDataFrame(after.collect(), docs.schema)
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert tokens.count() == docs.count()
+
+
+def test_mix_equals_a_plain_queue(spark):
+    """One source has only wordless texts, and null is a source."""
+    rows = [(i, "w " * (i * 7 % 23), ["a", "b", None][i % 3]) for i in range(60)] + [(60 + i, t, "empty") for i, t in enumerate([None, "", " "])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    place = {r[0]: r[1] for r in docs.select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit(0)), F.lit(1 << 40))).collect()}
+    found = {r.doc_id: r for r in mixed_times(docs, queries.source_weights(docs)).collect()}
+    served = []
+    for source in {r[2] for r in rows}:
+        queued, queue = 0, sorted((i for i, _, s in rows if s == source), key=lambda i: (place[i], i))
+        for i in queue:
+            queued += found[i].size
+            served += [((queued + turn * found[i].source_size) / found[i].target if found[i].target else 0.0, i, turn) for turn in (0, 1)]
+    times, words = Counter(), 0
+    for _, i, _ in sorted(served):
+        words += found[i].size
+        times[i] += words <= sum({found[k].source_size: found[k].target for k in found}.values()) + 0.5
+    assert {i: r.times for i, r in found.items()} == {i: times[i] for i in found}
+    assert all(r.taken == r.times * r.size for r in found.values())
+
+
+def test_blocks_go_on_after_odd_elements():
+    page = ("<p>one <svg/> and</p><button>press<p>two</p><select><option>x<p>three</p><button>no</button><svg><text>no</text></svg>"
+            "<p>four</p><SCRIPT>no</p></script><p>five</p><!doctype <p>no")
+    assert [b.text for b in page_blocks(page)] == ["one and", "press", "two", "x", "three", "four", "five"]
+
+
+def test_blocks_take_linear_time():
+    def seconds(piece, n):
+        start = time.perf_counter()
+        page_blocks(piece * n)
+        return time.perf_counter() - start
+
+    for piece in ("<!", "<script ", "<button>", "<select x", "<svg "):
+        assert seconds(piece, 40_000) < 2

@@ -28,7 +28,7 @@ def test_dimension_skips_the_deduplication_shuffle(spark, small_dir):
     assert "AS delivery" not in plan
 
 
-def test_cleaning_has_no_single_task_and_two_row_shuffles(spark, small_dir):
+def test_cleaning_never_sorts_all_rows(spark, small_dir):
     """With nothing small enough to broadcast, as on a large input."""
     limits = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     data = EncounterData(spark, small_dir)
@@ -40,9 +40,11 @@ def test_cleaning_has_no_single_task_and_two_row_shuffles(spark, small_dir):
         for k, v in limits.items():
             spark.conf.set(k, v)
     assert "SinglePartition" not in plan and "Window" not in plan
+    assert "SortAggregate" not in plan
     by_file = plan.count("Exchange hashpartitioning(source_file")
-    # The rows and two reads of the manifest by file, then the rows by all columns.
-    assert (by_file, plan.count("Exchange ")) == (3, 4)
+    # The rows and two reads of the manifest by file, the rows by all columns, and
+    # both by delivery; the numbers of deliveries take a shuffle of the manifest, twice.
+    assert (by_file, plan.count("Exchange ")) == (3, 8)
 
 
 def test_scan_prunes_columns(spark, small_dir):
