@@ -1,23 +1,25 @@
 """A hashed maximum-entropy language model over word tokens.
 
-The vocabulary's most frequent words are in classes of equal size by rank, all
-others in two more classes, of middling and of rare words. A softmax over
-classes and one over the words of a class take hashed features of the context:
-the word before, the two words before, and the second word before alone. Words
-outside the head share their class by frequency.
+Words are the leaves of a tree of classes, each parted in two, so that frequent
+words lie near its top (a Huffman tree). A word's probability is that of its
+turns from the root. Every turn is a softmax over the two classes below, with
+hashed features of the context: the word before, the two words before, and the
+second word before alone. Untrained, the tree gives each word its share of all
+tokens. The number of weights grows with the training text.
 
 Training is by gradient updates. Every task passes over its documents and sums
-the counts that the model expects for each feature; the counts observed less
-those, relative to what is expected, move the weights. Sums are added up in
-tasks, so the model doesn't depend on how documents lie in partitions.
+how often the model expects each turn for each feature; the turns observed
+against those expected move the weights. Sums are added up in tasks, so the
+model doesn't depend on how documents lie in partitions.
 
 Word counts cover the whole corpus. Only words above a fixed share of all
-tokens, of which there can't be many, go to every task; the documents' rare
-words meet their counts in a join.
+tokens, of which there can't be many, have leaves of their own and go to every
+task. All others share one leaf by frequency; they meet their counts in a join.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,27 +28,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edlake.llm.sums import PARTS, array_sum, in_few_tasks, parts_of
+from edlake.llm.sums import PARTS, array_sum, parts_of
 from edlake.llm.tables import stored
 from edlake.llm.words import Words, mix, sum_rows, word_slices
 
 #: Share of all tokens that makes a word frequent; at most one in it can be so.
 FREQUENT = 2e-6
-WORDS_OF_CLASS, CLASSES = 64, 32
-HEAD = WORDS_OF_CLASS * CLASSES
-MIDDLE, RARE = CLASSES, CLASSES + 1
-FEATURES = 3
-BUCKETS = 1 << 12
-UPDATES = 3
+#: Tokens of the training text for each weight, and the least and most weights
+#: as powers of two. The most bound what a task holds: 32 MB of weights.
+TOKENS_A_WEIGHT, FEWEST_BITS, MOST_BITS = 32, 20, 23
+#: Weights for each word that is a context of its own.
+WEIGHTS_A_CONTEXT = 128
+UPDATES = 2
 #: Part of the way to the observed counts that an update goes, and the counts
 #: that hold a feature back.
-RATE, DRAG = 0.6, 4.0
-#: Bound of a weight, so that products of exponentials stay finite.
-LARGEST = 20.0
+RATE, DRAG = 0.4, 2.0
 END = np.uint64(0x656E64)
-_SLICE = 1 << 16
-_CLASS_SHAPE, _WORD_SHAPE = (FEATURES, BUCKETS, CLASSES + 2), (2, BUCKETS, WORDS_OF_CLASS)
-_SPLIT = int(np.prod(_CLASS_SHAPE))
+_SLICE = 1 << 15
+_SPREAD = np.uint32(0x9E3779B1)
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +107,42 @@ class Places:
         return out
 
 
+class WordTree:
+    """The turns from the root to every leaf of a Huffman tree of ``masses``:
+    leaf i has those from ``starts[i]`` to ``starts[i + 1]``. ``turns`` has the
+    hash of each one's node, ``way`` 1 if it goes to the node's second class and
+    -1 if to the first, and ``prior`` the log odds of the second."""
+
+    def __init__(self, masses: np.ndarray):
+        n = len(masses)
+        heap = [(m, i) for i, m in enumerate(masses.tolist())]
+        heapq.heapify(heap)
+        above, second, mass = np.full(2 * n - 1, -1), np.zeros(2 * n - 1, bool), np.concatenate([masses, np.zeros(n - 1)])
+        for node in range(n, 2 * n - 1):
+            one = heapq.heappop(heap)
+            two = heapq.heappop(heap)
+            above[one[1]] = above[two[1]] = node
+            second[two[1]] = True
+            mass[node] = one[0] + two[0]
+            heapq.heappush(heap, (mass[node], node))
+        # All leaves climb to the root together.
+        leaves, at, steps = np.arange(n), np.arange(n), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        while True:
+            below = above[at] >= 0
+            leaves, at = leaves[below], at[below]
+            if not len(at):
+                break
+            steps.append((leaves, at))
+            at = above[at]
+        leaf, node = (np.concatenate(x) for x in zip(*steps, strict=True))
+        order = np.argsort(leaf, kind="stable")
+        node = node[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(leaf, minlength=n))])
+        self.turns = (mix(above[node].astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+        self.way = np.where(second[node], 1, -1).astype(np.float32)
+        self.prior = self.way * np.log(mass[node] / (mass[above[node]] - mass[node])).astype(np.float32)
+
+
 @dataclass
 class LanguageModel:
     """``counts`` of the frequent words, most frequent first; ``tokens`` and
@@ -119,21 +154,13 @@ class LanguageModel:
     words: int
     rare_tokens: int
     rare_words: int
-    prior: np.ndarray = field(init=False)
-    word_prior: np.ndarray = field(init=False)
+    tree: WordTree = field(init=False)
     weights: np.ndarray = field(init=False)
 
     def __post_init__(self):
-        head = np.zeros(HEAD)
-        head[:len(self.counts[:HEAD])] = self.counts[:HEAD]
-        # An empty place of a class keeps next to no probability.
-        head = np.where(head > 0, head + 0.5, 1e-9).reshape(CLASSES, WORDS_OF_CLASS)
-        middle = self.counts[HEAD:] + 0.5
-        mass = np.array([*head.sum(1), middle.sum() or 1e-9, self.rare_mass])
-        self.prior = np.log(mass / mass.sum()).astype(np.float32)
-        self.word_prior = np.log(head / head.sum(1, keepdims=True)).astype(np.float32)
-        self.middle_mass = float(middle.sum()) or 1.0
-        self.weights = np.zeros(_SPLIT + int(np.prod(_WORD_SHAPE)), np.float32)
+        self.tree = WordTree(np.append(self.counts + 0.5, self.rare_mass))
+        bits = int(np.ceil(np.log2(max(1, self.tokens / TOKENS_A_WEIGHT))))
+        self.weights = np.zeros(1 << min(max(bits, FEWEST_BITS), MOST_BITS), np.float32)
 
     @property
     def mass(self) -> float:
@@ -143,109 +170,87 @@ class LanguageModel:
     def rare_mass(self) -> float:
         return self.rare_tokens + 0.5 * (self.rare_words + 1)
 
-    @property
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.weights[:_SPLIT].reshape(_CLASS_SHAPE), self.weights[_SPLIT:].reshape(_WORD_SHAPE)
-
 
 class Slice:
-    """Tokens of some texts with their classes and feature buckets."""
+    """The turns of all tokens of some texts, one after the other, with the
+    weights that each turn's features have."""
 
     def __init__(self, model: LanguageModel, words: Words):
         self.hashes, self.bounds = _tokens(words)
-        self.place = model.places.find(self.hashes)
-        head = (self.place >= 0) & (self.place < HEAD)
-        self.classes = np.where(head, self.place // WORDS_OF_CLASS, np.where(self.place >= 0, MIDDLE, RARE))
-        one, two = np.full(len(self.hashes), END), np.full(len(self.hashes), END)
-        one[1:], two[2:] = self.hashes[:-1], self.hashes[:-2]
+        place = model.places.find(self.hashes)
+        self.rare = place < 0
+        self.place = np.where(self.rare, len(model.counts), place)
+        tree = model.tree
+        begin = tree.starts[self.place]
+        size = tree.starts[self.place + 1] - begin
+        self.ends = np.concatenate([[0], np.cumsum(size)])
+        token = np.repeat(np.arange(len(size)), size)
+        turn = np.arange(self.ends[-1])
+        turn += (begin - self.ends[:-1]).take(token)
+        self.way, self.prior = tree.way.take(turn), tree.prior.take(turn)
+
+        # Only as many words as the weights have room for are contexts of their
+        # own; the rest are one, so that they don't crowd the others out.
+        known = np.where(self.place < len(model.weights) // WEIGHTS_A_CONTEXT, self.hashes, np.uint64(0))
+        one, two = np.full(len(known), END), np.full(len(known), END)
+        one[1:], two[2:] = known[:-1], known[:-2]
         first = self.bounds[:-1]
-        one[first] = END
-        two[first] = END
-        second = first[np.diff(self.bounds) > 1] + 1
-        two[second] = END
-        self.features = [self._bucket(x) for x in (one.copy(), one * np.uint64(3) + two, two.copy())]
-        self.inner = np.flatnonzero(head)
-        own = self.classes[self.inner].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        self.inner_features = [self._bucket(x[self.inner] + own) for x in (one, two)]
-        self.slots = self.place[self.inner] % WORDS_OF_CLASS
-
-    @staticmethod
-    def _bucket(values: np.ndarray) -> np.ndarray:
-        return (mix(values) >> np.uint64(52)).astype(np.uint16)
-
-
-class Factors:
-    """The model's exponentials. Weights of a context add up, so their
-    exponentials multiply, and a task takes each only once."""
-
-    def __init__(self, model: LanguageModel):
-        classes, words = (np.exp(np.clip(x, -LARGEST, LARGEST)) for x in model.tables)
-        self.classes, self.words = list(classes), list(words)
-        self.prior, self.word_prior = np.exp(model.prior), np.exp(model.word_prior)
-
-    def probabilities(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
-        """Of every class at every token, and of every word of a head class."""
-        outer = np.take(self.classes[0], part.features[0], axis=0)
-        outer *= self.prior
-        inner = np.take(self.word_prior, part.classes[part.inner], axis=0)
-        for product, tables, buckets in ((outer, self.classes[1:], part.features[1:]), (inner, self.words, part.inner_features)):
-            for table, b in zip(tables, buckets, strict=True):
-                product *= np.take(table, b, axis=0)
-            product /= product.sum(1, keepdims=True)
-        return outer, inner
-
-
-def _observed(shared):
-    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outer, inner = np.zeros(_CLASS_SHAPE), np.zeros(_WORD_SHAPE)
-        for batch in batches:
-            for _, _, words in word_slices(batch.column(0), most=_SLICE * 4):
-                part = Slice(shared.value, words)
-                for table, buckets, found in ((outer, part.features, part.classes), (inner, part.inner_features, part.slots)):
-                    for k, b in enumerate(buckets):
-                        size = table.shape[2]
-                        table[k] += np.bincount(b.astype(np.int64) * size + found, minlength=BUCKETS * size).reshape(BUCKETS, size)
-        yield from parts_of(np.concatenate([outer.ravel(), inner.ravel()]))
-
-    return observe
-
-
-def _expected(shared):
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = Factors(shared.value)
-        outer, inner = np.zeros(_CLASS_SHAPE, np.float32), np.zeros(_WORD_SHAPE, np.float32)
+        one[first] = two[first] = END
+        two[first[np.diff(self.bounds) > 1] + 1] = END
+        turns, shift = tree.turns.take(turn), np.uint32(33 - len(model.weights).bit_length())
+        self.features = []
+        for context in (one * np.uint64(5), one * np.uint64(3) + two, two):
+            mixed = (mix(context) >> np.uint64(32)).astype(np.uint32).take(token)
+            mixed ^= turns
+            mixed *= _SPREAD
+            mixed >>= shift
+            self.features.append(mixed.astype(np.int64))
+
+    def log_odds(self, weights: np.ndarray) -> np.ndarray:
+        """Of the second class at every turn."""
+        total = self.prior.copy()
+        for places in self.features:
+            total += weights.take(places)
+        return total
+
+
+def _turns(shared, observed: bool):
+    """Sums for every weight: turns to the second class as the model expects
+    them and, if ``observed``, all turns and those to the second class."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model: LanguageModel = shared.value
+        expected = np.zeros(len(model.weights), np.float32)
+        seen = np.zeros((2, len(expected)), np.float32) if observed else None
         for batch in batches:
             for _, _, words in word_slices(batch.column(0), most=_SLICE):
-                part = Slice(shared.value, words)
-                found = factors.probabilities(part)
-                for table, buckets, p in ((outer, part.features, found[0]), (inner, part.inner_features, found[1])):
-                    places = np.arange(table.shape[2])
-                    for k, b in enumerate(buckets):
-                        np.add.at(table[k].reshape(-1), (b.astype(np.int64)[:, None] * table.shape[2] + places).ravel(), p.ravel())
-        yield from parts_of(np.concatenate([outer.ravel(), inner.ravel()]))
+                part = Slice(model, words)
+                odds = part.prior if observed else part.log_odds(model.weights)
+                chance = 1 / (1 + np.exp(-odds))
+                second = (part.way > 0).astype(np.float32)
+                for places in part.features:
+                    np.add.at(expected, places, chance)
+                    if observed:
+                        np.add.at(seen[0], places, np.float32(1))
+                        np.add.at(seen[1], places, second)
+        yield from parts_of(np.concatenate([expected, *seen]) if observed else expected)
 
-    return expect
+    return count
 
 
 def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: LanguageModel = shared.value
-        factors = Factors(model)
+        counts = np.append(model.counts, 0)
+        share = np.where(np.arange(len(counts)) < len(model.counts), np.log10((counts + 0.5) / model.mass), 0)
         for batch in batches:
             for at, to, words in word_slices(batch.column(1), most=_SLICE):
                 part = Slice(model, words)
-                outer, inner = factors.probabilities(part)
-                found = np.log10(outer[np.arange(len(part.classes)), part.classes].astype(np.float64))
-                found[part.inner] += np.log10(inner[np.arange(len(part.inner)), part.slots].astype(np.float64) + 1e-30)
-                counts = model.counts[part.place] if len(model.counts) else np.zeros(len(found))
-                middle, rare = part.classes == MIDDLE, part.classes == RARE
-                found[middle] += np.log10((counts[middle] + 0.5) / model.middle_mass)
-                base = np.where(rare, 0, np.log10((counts + 0.5) / model.mass))
-                bounds = np.concatenate([[0], np.cumsum(rare)])[part.bounds].astype(np.int32)
+                found = np.log1p(np.exp(-part.way * part.log_odds(model.weights))).astype(np.float64) / -np.log(10)
+                bounds = np.concatenate([[0], np.cumsum(part.rare)])[part.bounds].astype(np.int32)
                 yield pa.record_batch([
                     batch.column(0)[at:to], pa.array(np.diff(part.bounds)), pa.array(np.diff(part.bounds) - np.diff(bounds)),
-                    pa.array(sum_rows(base, part.bounds)), pa.array(sum_rows(found, part.bounds)),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(part.hashes[rare].view(np.int64)))],
+                    pa.array(sum_rows(share[part.place], part.bounds)), pa.array(sum_rows(found, part.ends[part.bounds])),
+                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(part.hashes[part.rare].view(np.int64)))],
                     ["id", "n_tokens", "n_frequent", "base", "found", "rare"])
 
     return score
@@ -273,13 +278,17 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                           tokens - int(known.sum()), words - len(known))
 
     shared = spark.sparkContext.broadcast(model)
-    texts = in_few_tasks(texts)
-    observed = array_sum(texts.mapInArrow(_observed(shared), PARTS), model.weights.shape)
-    for _ in range(UPDATES):
-        expected = array_sum(texts.mapInArrow(_expected(shared), PARTS), model.weights.shape)
+    # Every task ends in arrays as long as the weights, so there are few.
+    texts = texts.coalesce(2 * spark.sparkContext.defaultParallelism)
+    for update in range(UPDATES):
+        sums = array_sum(texts.mapInArrow(_turns(shared, observed=not update), PARTS), (1 if update else 3, len(model.weights)))
         shared.unpersist()
+        expected = sums[0]
+        if not update:
+            turns, second = sums[1:]
         # On a log scale, so that a feature far from its counts doesn't overshoot.
-        model.weights = model.weights + np.float32(RATE) * np.log1p((observed - expected) / (expected + DRAG)).astype(np.float32)
+        model.weights = model.weights + np.float32(RATE) * (
+            np.log((second + DRAG) / (expected + DRAG)) - np.log((turns - second + DRAG) / (np.maximum(turns - expected, 0) + DRAG))).astype(np.float32)
         shared = spark.sparkContext.broadcast(model)
 
     scored = rows.select("id", "text").mapInArrow(_score(shared), rows.select(

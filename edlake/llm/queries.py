@@ -69,7 +69,8 @@ def document_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document by a model of four fifths of them."""
     held_out = fold_of("doc_id", 5) == 1
-    return score_texts(read_table(spark, data_dir, "documents"), ~held_out).withColumn("held_out", held_out)
+    found = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
