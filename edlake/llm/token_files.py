@@ -9,8 +9,8 @@ groups by their statistics and filters.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -20,77 +20,118 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from edlake.llm.words import EXACT, word_slices
+from edlake.llm.words import EXACT, FOLDED, Words, word_slices
 
 END_ID = 1
 ROWS_PER_ENTRY = 1000
 #: Distinct words whose ids a Python worker remembers between batches.
-KNOWN_WORDS = 600_000
-
-#: A word that ends in ASCII signs. The tokenizer always parts the two.
-_STEM = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]+)")
+KNOWN_WORDS = 1_200_000
+
+#: Bytes of ASCII letters and digits, and of signs that end a word without
+#: being part of a special token's name.
+_PLAIN, _SIGN = np.zeros(256, bool), np.zeros(256, bool)
+_PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+_SIGN[33:127] = ~_PLAIN[33:127]
+_SIGN[ord(">")] = False
+#: Text that tells whether a vocabulary has tokens over white space, or over a
+#: word and the signs behind it, or minds case.
+_PROBE = "The river, the River; (it) runs on.\n\nIt isn't 42 miles! THE END"
 
 _COLUMNS = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 
 
+def _units(words: Words) -> None:
+    """Part words from the signs behind them, so that a word before a comma is
+    the same one. The tokenizer always parts a letter or digit from a sign."""
+    data, n = words.data, len(words.starts)
+    if not n:
+        return
+    other = np.maximum.accumulate(np.where(_SIGN[data], 0, np.arange(len(data))))
+    cut = other[words.ends - 1] + 1
+    parted = (cut < words.ends) & (cut > words.starts) & _PLAIN[data[cut - 1]]
+    before = np.concatenate([[0], np.cumsum(parted)])
+    first = np.arange(n) + before[:-1]
+    starts, ends = np.empty(n + before[-1], np.int64), np.empty(n + before[-1], np.int64)
+    starts[first], ends[first] = words.starts, np.where(parted, cut, words.ends)
+    starts[first[parted] + 1], ends[first[parted] + 1] = cut[parted], words.ends[parted]
+    words.starts, words.ends, words.bounds = starts, ends, words.bounds + before[words.bounds]
+
+
 class WordEncoder:
-    """Encodes texts word by word. No token of the vocabulary reaches over
+    """Encodes texts word by word. No token of the vocabulary may reach over
     white space, which the tokenizer drops, so a text's ids are those of its
-    words, and each distinct word is tokenized once."""
+    words, and each distinct word is tokenized once. Other vocabularies raise
+    a ValueError."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        self.parts: dict[str, list[int]] = {}
-
-    def word_ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word. One with signs at its end is two parts, so that a
-        word before a comma is not tokenized again."""
-        # The tokenizer ignores case, except in the names of special tokens.
-        words = [w.lower() if w.isascii() and "<" not in w else w for w in words]
-        cut = [m.groups() if (m := _STEM.fullmatch(w)) else (w,) for w in words]
-        new = list(dict.fromkeys(p for parts in cut for p in parts if p not in self.parts))
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.parts[part] = found.ids
-        return [self.parts[c[0]] if len(c) == 1 else self.parts[c[0]] + self.parts[c[1]] for c in cut]
+        # Tokens that end a word have the vocabulary's suffix, if it has one.
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix:
+            self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.forget(0)
+        _, _, ids, _ = next(self.encode(pa.array([_PROBE]), 0))
+        if ids[:-1].tolist() != self.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            raise ValueError("the vocabulary has tokens that reach over white space or mind case")
+
+    def forget(self, end_id: int) -> None:
+        """Start again with the end of a text as the only word."""
+        self.end_id, self.known = end_id, {}
+        self.ids, self.ends = np.array([end_id], np.int32), np.array([0, 1], np.int64)
+
+    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after the other, and how many each has."""
+        # The tokenizer keeps letters together, so such words can share a text.
+        plain = np.array([w.isalpha() for w in words], bool)
+        joined = self.tokenizer.encode_batch_fast([" ".join(w for w, p in zip(words, plain, strict=True) if p)], add_special_tokens=False)
+        ids = np.array(joined[0].ids, np.int32)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != plain.sum():  # words can't be told apart in a row of them
+            plain[:], ids, ends = False, ids[:0], ends[:0]
+        apart = [w for w, p in zip(words, plain, strict=True) if not p]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)]
+        sizes = np.zeros(len(words), np.int64)
+        sizes[plain], sizes[~plain] = np.diff(ends, prepend=0), [len(x) for x in found]
+        out = np.empty(sizes.sum(), np.int32)
+        joined = np.repeat(plain, sizes)
+        out[joined], out[~joined] = ids, [i for x in found for i in x]
+        return out, sizes
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(first text, end, ids, bounds of the texts' ids), ``end_id`` last in each."""
-        for at, to, words in word_slices(texts, most=1 << 20):
-            if len(self.known) > KNOWN_WORDS:
-                self.forget()
-            hashes, first, which = np.unique(words.hashed(EXACT), return_index=True, return_inverse=True)
-            numbers = [self.known.get(h, -1) for h in hashes.tolist()]
-            new = [i for i, n in enumerate(numbers) if n < 0]
-            if new:
-                data = words.data.tobytes()
-                spots = first[new]
-                made = self.word_ids([data[a:b].decode() for a, b in zip(words.starts[spots].tolist(), words.ends[spots].tolist(), strict=True)])
-                base = len(self.known)
-                for k, i in enumerate(new):
-                    self.known[int(hashes[i])] = numbers[i] = base + k
-                self.ids.append(np.array([x for ids in made for x in ids], np.int32))
-                self.ends.append(self.ends[-1][-1] + np.cumsum([len(x) for x in made]))
-            if len(self.ids) > 1:
-                self.ids, self.ends = [np.concatenate(self.ids)], [np.concatenate(self.ends)]
-            number = np.array(numbers, np.int64)[which]
-            begin = self.ends[0][number]
-            size = self.ends[0][number + 1] - begin
-            # One more place at the end of every text holds its end id.
-            sums = np.concatenate([[0], np.cumsum(size)])
-            bounds = sums[words.bounds] + np.arange(to - at + 1)
-            out = np.full(bounds[-1], end_id, np.int32)
-            place = np.arange(sums[-1])
-            source = place + np.repeat(begin - sums[:-1], size)
-            out[place + np.repeat(words.texts, size)] = self.ids[0][source]
-            yield at, to, out, bounds
+        for at, to, words in word_slices(texts, most=1 << 21):
+            if len(self.known) > KNOWN_WORDS or end_id != self.end_id:
+                self.forget(end_id)
+            _units(words)
+            hashes = words.hashed(FOLDED)
+            if (words.data == ord("<")).any():  # special tokens mind case
+                special = np.concatenate([[0], np.cumsum(words.data == ord("<"))])
+                hashes = np.where(special[words.ends] > special[words.starts], words.hashed(EXACT), hashes)
+            order = np.argsort(hashes)
+            new = np.ones(len(hashes), bool)
+            new[1:] = hashes[order[1:]] != hashes[order[:-1]]
+            distinct = hashes[order[new]].tolist()
+            numbers = np.array([self.known.get(h, 0) for h in distinct], np.int64)
+            unknown = np.flatnonzero(numbers == 0)
+            if len(unknown):
+                data, spots = words.data.tobytes(), order[new][unknown]
+                made = [data[a:b].decode() for a, b in zip(words.starts[spots].tolist(), words.ends[spots].tolist(), strict=True)]
+                ids, sizes = self.word_ids([w if "<" in w else w.lower() if w.isascii() else w for w in made])
+                numbers[unknown] = np.arange(len(unknown)) + len(self.ends) - 1
+                self.known.update((distinct[i], n) for i, n in zip(unknown.tolist(), numbers[unknown].tolist(), strict=True))
+                self.ids = np.concatenate([self.ids, ids])
+                self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            # Word 0, the end of a text, follows the words of each.
+            number = np.zeros(len(hashes) + to - at, np.int64)
+            place = np.arange(len(hashes)) + words.texts
+            number[place[order]] = numbers[np.cumsum(new) - 1]
+            found = pa.LargeListArray.from_arrays(pa.array(self.ends), pa.array(self.ids)).take(pa.array(number))
+            bounds = found.offsets.to_numpy()[np.concatenate([[0], words.bounds[1:] + np.arange(1, to - at + 1)])]
+            yield at, to, found.values.to_numpy(), bounds
 
 
 _encoders: dict[int, WordEncoder] = {}
