@@ -64,11 +64,6 @@ def run_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
     return f"{dataset_root(spark, data_dir)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A new folder for a stored result; earlier results stay readable."""
-    return f"{dataset_root(spark, data_dir)}/tables/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def table_input(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -16,8 +16,8 @@ from edlake import config, schemas
 from edlake.operators import cleaning, forecasting, profiling, release, reports, visits, warehouse
 from edlake.plans import jobs
 from edlake.plans.context import EncounterData
-from edlake.plans.published import PublishedRuns, snapshot_key
-from edlake.sources.sinks import overwrite_parquet, read_parquet
+from edlake.plans.published import PublishedRuns, snapshot_key, store_table, table_runs
+from edlake.sources.sinks import read_parquet
 
 
 def _data(spark: SparkSession, data_dir: str, missing_label: str | None = "nan") -> EncounterData:
@@ -30,8 +30,7 @@ def validate_intake_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file's header; invalid files are recorded,
     with every missing column named, in the quarantine list."""
     data = _data(spark, data_dir)
-    overwrite_parquet(data.header_check.where(~F.col("valid")),
-                      config.table_path(spark, data_dir, "quarantine_intake_files"))
+    store_table(data.header_check.where(~F.col("valid")), data_dir, "quarantine_intake_files")
     return data.header_check
 
 
@@ -40,20 +39,26 @@ def intake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job (writes silver and the quarantine tables) and
-    return the stored silver table."""
-    data = _data(spark, data_dir)
-    result = jobs.run_silver_job(data, config.run_folder(spark, data_dir, "silver"))
+    """Run the cleaning job, publish what it wrote (silver and the quarantine
+    tables) in place of the run before, and return the stored silver table."""
+    runs = table_runs(spark, data_dir, "silver")
+    run = runs.new_run()
+    result = jobs.run_silver_job(_data(spark, data_dir), run)
+    runs.publish(run)
     return read_parquet(spark, result.silver_path, schemas.SILVER)
 
 
+def published_silver(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The silver table of the last complete cleaning job, or None."""
+    run = table_runs(spark, data_dir, "silver").current()
+    return None if run is None else read_parquet(spark, f"{run}/{jobs.SILVER_TABLE}", schemas.SILVER)
+
+
 def range_filter_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated rows the range checks drop, written to the quarantine
     table and returned from it."""
     data = _data(spark, data_dir)
-    path = config.table_path(spark, data_dir, "quarantine_range_rejects")
-    overwrite_parquet(cleaning.range_rejects(data.scan, data.intake_files), path)
-    return read_parquet(spark, path)
+    return store_table(cleaning.range_rejects(data.scan, data.intake_files), data_dir, "quarantine_range_rejects")
 
 
 def intake_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +124,8 @@ def gold_department_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, then rebuild the five warehouse tables from the stored silver
     table; returns the stored row count of each."""
-    data = _data(spark, data_dir)
-    result = jobs.run_silver_job(data, config.run_folder(spark, data_dir, "silver"))
-    silver = read_parquet(spark, result.silver_path, schemas.SILVER)
-    runs = _gold_runs(data)
+    silver = silver_encounters(spark, data_dir)
+    runs = _gold_runs(_data(spark, data_dir))
     run = runs.new_run()
     counts = jobs.rebuild_gold(spark, silver, run)
     runs.publish(run)
@@ -336,15 +339,11 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every site's daily volume, write the forecast table and return
     it."""
     data = _data(spark, data_dir)
-    path = config.table_path(spark, data_dir, "daily_volume_forecast")
-    overwrite_parquet(forecasting.volume_forecast(data.silver, data.intake_files), path)
-    return read_parquet(spark, path)
+    return store_table(forecasting.volume_forecast(data.silver, data.intake_files), data_dir, "daily_volume_forecast")
 
 
 def deidentified_encounters(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """Write and return the encounter table for research. Tables made with one
     secret ``key`` have the same tokens; without one, a new key is drawn and
     forgotten, so that the tokens fit no other table."""
-    path = config.table_path(spark, data_dir, "deidentified_encounters")
-    overwrite_parquet(release.deidentified(_data(spark, data_dir).silver, key or secrets.token_bytes(32)), path)
-    return read_parquet(spark, path)
+    return store_table(release.deidentified(_data(spark, data_dir).silver, key or secrets.token_bytes(32)), data_dir, "deidentified_encounters")

@@ -23,6 +23,7 @@ from edlake.sources.sinks import overwrite_parquet, read_parquet
 
 LOG = logging.getLogger(__name__)
 
+SILVER_TABLE = "silver_encounters"
 GOLD_TABLES = ("dim_date", "dim_department", "fact_encounter", "gold_daily_volume", "gold_department_waits")
 
 
@@ -58,7 +59,7 @@ def run_silver_job(data: EncounterData, out_root: str) -> SilverResult:
     )
     silver_path = overwrite_parquet(
         cleaning.silver_from_deduplicated(staged, data.missing_label),
-        f"{out_root}/silver_encounters",
+        f"{out_root}/{SILVER_TABLE}",
     )
     silver = read_parquet(spark, silver_path, schemas.SILVER)
     counts = [(r["admitted"], r["rows"]) for r in label_counts(silver).collect()]

@@ -17,7 +17,8 @@ from edlake.operators import requests as req
 from edlake.plans import training, validation
 from edlake.plans.context import EncounterData
 from edlake.plans.incremental import IncrementalSilver
-from edlake.sources.sinks import overwrite_parquet, read_parquet
+from edlake.plans.published import store_table
+from edlake.sources.sinks import read_parquet
 
 # Files that a batch of the incremental loaders takes at most; smaller inputs
 # are still loaded in several batches.
@@ -103,9 +104,7 @@ def score_fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every fact row with the served model and store the result."""
     model, data = _served(spark, data_dir)
     scored = models.predict(model, data.fact, keep=["patient_id", "date_id", "department_id", "admitted"])
-    path = config.table_path(spark, data_dir, "scored_fact_encounters")
-    overwrite_parquet(scored, path)
-    return read_parquet(spark, path)
+    return store_table(scored, data_dir, "scored_fact_encounters")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,10 +167,8 @@ def score_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     and score the valid ones with the served model."""
     model = _model(spark, data_dir)
     checked = req.validate_scoring_rows(req.parse_admission_requests(_data(spark, data_dir).admission_requests))
-    overwrite_parquet(
-        checked.where(~F.col("valid")).select("request_id", "received_at", "client", "errors"),
-        config.table_path(spark, data_dir, "rejected_requests"),
-    )
+    rejected = checked.where(~F.col("valid")).select("request_id", "received_at", "client", "errors")
+    store_table(rejected, data_dir, "rejected_requests")
     valid = checked.where(F.col("valid")).select("request_id", *feat.TRAINING_COLUMNS[:-1])
     return models.predict(model, valid)
 

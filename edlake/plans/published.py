@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from edlake import config
 from edlake.plans.context import EncounterData
+from edlake.sources.sinks import overwrite_parquet, read_parquet
 
 
 def snapshot_key(data: EncounterData, settings: object = "") -> str:
@@ -44,3 +46,23 @@ class PublishedRuns:
         except AnalysisException:
             return None
         return last["run"] if last else None
+
+
+def table_runs(spark: SparkSession, data_dir: str, name: str) -> PublishedRuns:
+    """The runs that stored the table ``name`` for this input folder."""
+    return PublishedRuns(spark, f"{config.dataset_root(spark, data_dir)}/tables/{name}")
+
+
+def store_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Store ``df`` as the table ``name`` and return it as stored."""
+    runs = table_runs(df.sparkSession, data_dir, name)
+    run = runs.new_run()
+    overwrite_parquet(df, run)
+    runs.publish(run)
+    return read_parquet(df.sparkSession, run)
+
+
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The table ``name`` as last stored, or None."""
+    run = table_runs(spark, data_dir, name).current()
+    return None if run is None else read_parquet(spark, run)

@@ -96,6 +96,19 @@ def test_silver_job_writes_tables_and_counts(spark, scratch):
     assert stored.schema == schemas.SILVER
 
 
+def test_each_cleaning_run_replaces_the_published_one(spark, scratch):
+    from edlake.plans.published import stored_table
+    d = f2_dir(spark, scratch)
+    assert catalog.published_silver(spark, d) is None and stored_table(spark, d, "quarantine_range_rejects") is None
+    first = catalog.silver_encounters(spark, d)
+    assert catalog.published_silver(spark, d).inputFiles() == first.inputFiles()
+    second = catalog.silver_encounters(spark, d)
+    assert catalog.published_silver(spark, d).inputFiles() == second.inputFiles() != first.inputFiles()
+    assert first.count() == second.count() == 7  # an earlier result stays readable
+    rejects = catalog.range_filter_rejects(spark, d)
+    assert stored_table(spark, d, "quarantine_range_rejects").count() == rejects.count() == 4
+
+
 def test_flag_profile_keeps_exact_spellings(spark, scratch):
     d = f2_dir(spark, scratch)
     got = {r["admitted_raw"]: (r["rows"], r["admitted"]) for r in catalog.admission_flag_spellings(spark, d).collect()}

@@ -41,10 +41,10 @@ def test_cleaning_never_sorts_all_rows(spark, small_dir):
             spark.conf.set(k, v)
     assert "SinglePartition" not in plan and "Window" not in plan
     assert "SortAggregate" not in plan
-    by_file = plan.count("Exchange hashpartitioning(source_file")
-    # The rows and two reads of the manifest by file, the rows by all columns, and
-    # both by delivery; the numbers of deliveries take a shuffle of the manifest, twice.
-    assert (by_file, plan.count("Exchange ")) == (3, 8)
+    shuffles = [line for line in plan.splitlines() if "- Exchange " in line]  # without those read again
+    # The rows and two reads of the manifest by file, the rows by all columns, both
+    # by delivery, and the manifest once more to number its deliveries.
+    assert (sum("hashpartitioning(source_file" in x for x in shuffles), len(shuffles)) == (3, 7)
 
 
 def test_scan_prunes_columns(spark, small_dir):
