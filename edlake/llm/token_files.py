@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from edlake.llm.words import EXACT, FOLDED, Words, word_slices
+from edlake.llm.words import EXACT, Words, word_slices
 
 END_ID = 1
 ROWS_PER_ENTRY = 1000
@@ -107,7 +107,7 @@ class WordEncoder:
             if len(self.known) > KNOWN_WORDS or end_id != self.end_id:
                 self.forget(end_id)
             _units(words)
-            hashes = words.hashed(FOLDED)
+            hashes = words.hashes
             if (words.data == ord("<")).any():  # special tokens mind case
                 special = np.concatenate([[0], np.cumsum(words.data == ord("<"))])
                 hashes = np.where(special[words.ends] > special[words.starts], words.hashed(EXACT), hashes)

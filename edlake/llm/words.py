@@ -9,6 +9,7 @@ memory speed and holds one slice of a batch at a time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +82,10 @@ class Words:
             last[edge] = letter[edge]
         self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         self.bounds = np.searchsorted(self.starts, base)
-        self.hashes = self.hashed(FOLDED)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return self.hashed(FOLDED)
 
     def hashed(self, values: np.ndarray) -> np.ndarray:
         """A hash of every word in which each byte counts as ``values`` says."""
