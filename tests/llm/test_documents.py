@@ -248,8 +248,8 @@ def test_mix_equals_a_plain_queue(spark):
 
 def test_blocks_go_on_after_odd_elements():
     page = ("<p>one <svg/> and</p><button>press<p>two</p><select><option>x<p>three</p><button>no</button><svg><text>no</text></svg>"
-            "<p>four</p><SCRIPT>no</p></script><p>five</p><!doctype <p>no")
-    assert [b.text for b in page_blocks(page)] == ["one and", "press", "two", "x", "three", "four", "five"]
+            "<p>four</p><SCRIPT>no</p></script><p>five</p><!doctype <p>six<!doctype no")
+    assert [b.text for b in page_blocks(page)] == ["one and", "press", "two", "x", "three", "four", "five", "six"]
 
 
 def test_blocks_take_linear_time():
