@@ -31,11 +31,12 @@ MARKS = 1 << 21
 #: Width of a distance zone in a cluster that has several blocks.
 ZONES = 20
 
-_SETS = "id long, shingles binary, sketch binary"
 _LINKS = "a long, b long"
 
 #: Most differing sketch bits of two linked sets, from the sum of their sizes.
 MostFlips = Callable[[np.ndarray], np.ndarray | int]
+#: Makes (first text, end, their sorted sets of shingle hashes) until all texts are covered.
+ShingleSets = Callable[[pa.Array], Iterator[tuple[int, int, list[np.ndarray]]]]
 
 
 def _similar(x: np.ndarray, y: np.ndarray) -> float:
@@ -52,14 +53,24 @@ def _linked(common, union, percent: int):
     return 100 * common >= percent * union
 
 
-def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact distance of a member's set from its pivot's."""
-    for batch in batches:
-        mine, theirs = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(k)] for k in (2, 3))
-        yield pa.record_batch([
-            batch.column(0), batch.column(1), pa.array([len(x) for x in mine], pa.int64()),
-            pa.array([1 - _similar(x, y) for x, y in zip(mine, theirs, strict=True)], pa.float64()),
-        ], ["pivot", "id", "size", "distance"])
+def _sets_of(texts: pa.Array, shingle_sets: ShingleSets) -> list[np.ndarray]:
+    return [made for _, _, sets in shingle_sets(texts) for made in sets]
+
+
+def _distances(shingle_sets: ShingleSets):
+    def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Exact distance of a member's set from its pivot's."""
+        for batch in batches:
+            pivots = batch.column(0).to_numpy()
+            first = np.ones(len(pivots), bool)
+            first[1:] = pivots[1:] != pivots[:-1]
+            theirs = _sets_of(batch.column(3).filter(pa.array(first)), shingle_sets)
+            mine = _sets_of(batch.column(2), shingle_sets)
+            distance = [1 - _similar(x, theirs[k]) for x, k in zip(mine, np.cumsum(first) - 1, strict=True)]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array([len(x) for x in mine], pa.int64()), pa.array(distance, pa.float64())],
+                                  ["pivot", "id", "size", "distance"])
+
+    return distances
 
 
 class Sketches:
@@ -129,22 +140,29 @@ def _by_piece(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[tup
 def _possible(percent: int, most_flips: MostFlips):
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The members of every piece that may have a link in it."""
-        for piece, (ids, near, sizes, sketches) in _by_piece(batches):
-            near, sizes, sketches = np.array(near), np.array(sizes), Sketches(sketches)
+        for piece, (ids, near, sizes, masks) in _by_piece(batches):
+            near, sizes, sketches = np.array(near), np.array(sizes), Sketches(masks)
             found = np.zeros(len(ids), bool)
             for i in np.flatnonzero(~near):
                 fit = _fits(i, sizes, sketches, percent, most_flips)
                 found |= fit
                 found[i] |= fit.any()
-            yield pa.record_batch([pa.array([piece] * int(found.sum()), pa.string()), pa.array(np.array(ids)[found]), pa.array(near[found])],
-                                  ["piece", "id", "near"])
+            kept = [s for s, f in zip(masks, found, strict=True) if f]
+            yield pa.record_batch([pa.array([piece] * len(kept), pa.string()), pa.array(np.array(ids)[found]), pa.array(near[found]), pa.array(kept, pa.binary())],
+                                  ["piece", "id", "near", "sketch"])
 
     return possible
 
 
-def _compare(percent: int, most_flips: MostFlips):
+def _compare(shingle_sets: ShingleSets, percent: int, most_flips: MostFlips):
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, to, sets in shingle_sets(batch.column(4)):
+                made = pa.array([s.tobytes() for s in sets], pa.large_binary())
+                yield pa.record_batch([*[c[at:to] for c in batch.columns[:4]], made], ["piece", "id", "near", "sketch", "shingles"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (ids, near, sets, sketches) in _by_piece(batches):
+        for _, (ids, near, sketches, sets) in _by_piece(with_sets(batches)):
             found = _links_within(np.array(ids), [np.frombuffer(s, np.uint64) for s in sets], Sketches(sketches), np.array(near), percent, most_flips)
             yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
@@ -179,43 +197,41 @@ def _blocks(members: DataFrame, percent: int) -> DataFrame:
         "id", "near")
 
 
-def components_of(texts: DataFrame, members: DataFrame, sets_of: Callable, percent: int, most_flips: MostFlips) -> DataFrame:
+def components_of(texts: DataFrame, sketched: DataFrame, members: DataFrame, shingle_sets: ShingleSets,
+                  percent: int, most_flips: MostFlips) -> DataFrame:
     """``node`` and ``component`` of the texts that have links.
 
-    ``texts`` has id and text, ``members`` the distinct (pivot, id) pairs of
-    clusters, without the pivots themselves. ``sets_of`` turns texts into their
-    sorted shingle hashes and a sketch, in batches."""
+    ``texts`` has id and text, ``sketched`` their id, size and sketch, and
+    ``members`` the distinct (pivot, id) pairs of clusters, without the pivots
+    themselves. Texts are moved and not their sets, which are larger."""
+    sketched = sketched.select("id", "size", "sketch")
     pivots = members.select("pivot", F.col("pivot").alias("id")).distinct()
     everyone = stored(members.union(pivots), "clusters")
-    size = F.expr("octet_length(shingles) div 8").alias("size")
-    light = stored(_sets(texts, everyone, sets_of).select("id", size, "sketch"), "sketches")
-    clusters = everyone.join(light.select("id", "size"), "id").groupBy("pivot").agg(F.sum("size").alias("total"))
+    clusters = everyone.join(sketched.select("id", "size"), "id").groupBy("pivot").agg(F.sum("size").alias("total"))
     clusters = stored(clusters.select("pivot", (F.col("total") > BLOCK_SHINGLES).alias("large")), "sizes")
 
     large = stored(members.join(clusters.where("large"), "pivot", "left_semi"), "large-clusters")
-    sets = stored(_sets(texts, large.select("id").union(large.select("pivot")), sets_of), "sets")
-    theirs = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    pairs = large.join(sets, "id").join(theirs, "pivot").select("pivot", "id", "shingles", "pivot_shingles")
-    measured = stored(pairs.mapInArrow(_distances, "pivot long, id long, size long, distance double"), "distances")
+    theirs = _with_texts(large.select(F.col("pivot").alias("id")).distinct(), texts)
+    pairs = _with_texts(large, texts).join(theirs.select(F.col("id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    measured = stored(pairs.select("pivot", "id", "text", "pivot_text").mapInArrow(
+        _distances(shingle_sets), "pivot long, id long, size long, distance double"), "distances")
     # A hair above the limit, so that rounding never breaks a link.
     near = measured.where(F.col("distance") <= 1 - percent / 100 + 1e-12).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
 
     small = everyone.join(clusters.where("not large"), "pivot", "left_semi")
     pieces = small.select(F.col("pivot").cast("string").alias("piece"), "id", F.lit(False).alias("near")).union(_blocks(measured, percent))
-    pieces = pieces.join(light, "id").select("piece", "id", "near", "size", "sketch").repartition("piece").sortWithinPartitions("piece")
-    possible = stored(pieces.mapInArrow(_possible(percent, most_flips), "piece string, id long, near boolean"), "possible")
-    sets = stored(_sets(texts, possible, sets_of), "sets")
-    work = possible.join(sets, "id").select("piece", "id", "near", "shingles", "sketch").repartition("piece").sortWithinPartitions("piece")
-    return connected_components(near.union(work.mapInArrow(_compare(percent, most_flips), _LINKS)))
+    pieces = pieces.join(sketched, "id").select("piece", "id", "near", "size", "sketch").repartition("piece").sortWithinPartitions("piece")
+    possible = stored(pieces.mapInArrow(_possible(percent, most_flips), "piece string, id long, near boolean, sketch binary"), "possible")
+    work = _with_texts(possible, texts).select("piece", "id", "near", "sketch", "text").repartition("piece").sortWithinPartitions("piece")
+    return connected_components(near.union(work.mapInArrow(_compare(shingle_sets, percent, most_flips), _LINKS)))
 
 
-def _sets(texts: DataFrame, wanted: DataFrame, sets_of: Callable) -> DataFrame:
-    """The full sets of the texts whose id is in ``wanted``. A bounded filter
-    keeps most others from being shuffled."""
-    wanted = wanted.select("id").distinct()
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``rows`` with the text of their id. A bounded filter keeps most other
+    texts from being shuffled."""
     mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("mark")
-    marked = texts.select("*", mark).join(F.broadcast(wanted.select(mark).distinct()), "mark", "left_semi").drop("mark")
-    return marked.join(wanted, "id", "left_semi").mapInArrow(sets_of, _SETS)
+    marked = texts.select("*", mark).join(F.broadcast(rows.select(mark).distinct()), "mark", "left_semi").drop("mark")
+    return rows.join(marked, "id")
 
 
 def with_components(sketched: DataFrame, classes: DataFrame, joined: DataFrame) -> DataFrame:

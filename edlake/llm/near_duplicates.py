@@ -26,7 +26,7 @@ from edlake.llm.tables import stored
 from edlake.llm.words import word_slices
 
 PERCENT = 75
-_SKETCH = "id long, size long, low long, high long, keys array<long>"
+_SKETCH = "id long, size long, low long, high long, sketch binary, keys array<long>"
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,29 +35,18 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, to, words in word_slices(batch.column(1)):
             values, bounds = shingles.shingle_sets(words)
             sizes = np.diff(bounds)
-            keys = shingles.band_keys(shingles.min_hashes(values, bounds))
+            samples = shingles.min_hashes(values, bounds)
+            keys = shingles.band_keys(samples)
+            sketches = np.full(to - at, None, object)
+            sketches[sizes > 0] = [x.tobytes() for x in shingles.odd_sketches(samples)]
             sums = shingles.checksums(values, bounds)
             ends = np.zeros(to - at + 1, np.int32)
             ends[1:] = np.cumsum((sizes > 0) * keys.shape[1])
             yield pa.record_batch([
                 pa.array(ids[at:to]), pa.array(sizes.astype(np.int64)),
-                pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
+                pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), pa.array(sketches, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64))),
-            ], ["id", "size", "low", "high", "keys"])
-
-
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(0).to_numpy()
-        for at, to, words in word_slices(batch.column(1)):
-            values, bounds = shingles.shingle_sets(words)
-            sketch = shingles.odd_sketches(shingles.min_hashes(values, bounds))
-            full = np.flatnonzero(np.diff(bounds))
-            yield pa.record_batch([
-                pa.array(ids[at:to][full]),
-                pa.array([values[bounds[i]:bounds[i + 1]].tobytes() for i in full], pa.binary()),
-                pa.array([x.tobytes() for x in sketch], pa.binary()),
-            ], ["id", "shingles", "sketch"])
+            ], ["id", "size", "low", "high", "sketch", "keys"])
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -80,6 +69,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(rows.join(pivots, "key").where("id != pivot").select("pivot", "id").distinct(), "members")
 
     most = shingles.most_flips(percent / 100)
-    joined = components_of(texts, members, _full_sets, percent, lambda sizes: most)
+    joined = components_of(texts, sketched, members, shingles.set_slices, percent, lambda sizes: most)
     return with_components(sketched, classes, joined).select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", (F.col("component_id") == F.col("id")).alias("kept"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
-from edlake.llm.words import Words, mix
+from edlake.llm.words import Words, mix, word_slices
 
 WIDTH = 5
 SAMPLES = 128
@@ -37,6 +40,13 @@ def shingle_sets(words: Words, width: int = WIDTH) -> tuple[np.ndarray, np.ndarr
     return values, np.searchsorted(texts, np.arange(len(counts) + 1))
 
 
+def set_slices(texts: pa.Array, width: int = WIDTH) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """(first text, end, the shingle set of each) until all ``texts`` are covered."""
+    for at, to, words in word_slices(texts):
+        values, bounds = shingle_sets(words, width)
+        yield at, to, [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
 def checksums(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two sums over every set, whatever its order; equal sets have equal ones."""
     sums = (np.zeros(len(bounds) - 1, np.uint64), np.zeros(len(bounds) - 1, np.uint64))

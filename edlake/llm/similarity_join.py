@@ -19,6 +19,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from math import log
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edlake.llm.clusters import components_of, with_components
-from edlake.llm.shingles import checksums, shingle_sets
+from edlake.llm.shingles import checksums, set_slices, shingle_sets
 from edlake.llm.sums import PARTS, array_sum, in_few_tasks, parts_of
 from edlake.llm.tables import stored
 from edlake.llm.words import word_slices
@@ -39,7 +40,7 @@ BUCKETS = 1 << 20
 #: Bits of a set's bitmap at least.
 BITS = 512
 
-_SETS = "id long, size long, low long, high long, group_low long, group_high long, keys array<long>"
+_SETS = "id long, size long, low long, high long, group_low long, group_high long, sketch binary, keys array<long>"
 
 
 def _bucket(values: np.ndarray) -> np.ndarray:
@@ -70,6 +71,14 @@ def prefix_lengths(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
 
 
+def parity_bitmap(values: np.ndarray) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit. It has a power of two of
+    bits, BITS at least and about one for each shingle."""
+    bits = max(BITS, 1 << (len(values).bit_length() - 1)) if len(values) else BITS
+    flips = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8))
+
+
 def _prefixes(width: int, percent: int, ranks: np.ndarray) -> Callable:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,6 +87,7 @@ def _prefixes(width: int, percent: int, ranks: np.ndarray) -> Callable:
                 values, bounds = shingle_sets(words, width)
                 sizes = np.diff(bounds)
                 sums = checksums(values, bounds)
+                sketches = [parity_bitmap(values[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 texts = np.repeat(np.arange(to - at), sizes)
                 values = values[np.lexsort((ranks[_bucket(values)], texts))]
                 lengths = prefix_lengths(sizes, percent)
@@ -86,36 +96,13 @@ def _prefixes(width: int, percent: int, ranks: np.ndarray) -> Callable:
                 ends[1:] = np.cumsum(lengths)
                 yield pa.record_batch([
                     pa.array(ids[at:to]), pa.array(sizes.astype(np.int64)),
-                    *[pa.array(x.view(np.int64)) for x in (*sums, *checksums(keys, ends))],
+                    *[pa.array(x.view(np.int64)) for x in (*sums, *checksums(keys, ends))], pa.array(sketches, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64))),
-                ], ["id", "size", "low", "high", "group_low", "group_high", "keys"])
+                ], ["id", "size", "low", "high", "group_low", "group_high", "sketch", "keys"])
 
     return prefixes
 
 
-def parity_bitmap(values: np.ndarray) -> np.ndarray:
-    """A bitmap in which each shingle flips one bit. It has a power of two of
-    bits, BITS at least and about one for each shingle."""
-    bits = max(BITS, 1 << (len(values).bit_length() - 1)) if len(values) else BITS
-    flips = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits)
-    return np.packbits((flips & 1).astype(np.uint8))
-
-
-def _full_sets(width: int) -> Callable:
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for at, to, words in word_slices(batch.column(1)):
-                values, bounds = shingle_sets(words, width)
-                sets = [values[x:y] for x, y in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.record_batch([
-                    pa.array(ids[at:to]), pa.array([x.tobytes() for x in sets], pa.binary()),
-                    pa.array([parity_bitmap(x).tobytes() for x in sets], pa.binary()),
-                ], ["id", "shingles", "sketch"])
-
-    return full_sets
-
-
 def _group_pairs(groups: DataFrame, percent: int) -> DataFrame:
     """(pivot, group): distinct pairs of groups that share a prefix shingle and
     a range of sizes with the pivot."""
@@ -153,5 +140,5 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     within = members.where("classes > 1").select(F.col("group").alias("pivot"), "group").distinct()
     expanded = stored(pairs.union(within).join(members, "group").where("id != pivot").select("pivot", "id").distinct(), "members")
     # Sets linked at this similarity differ in no more shingles than this.
-    joined = components_of(texts, expanded, _full_sets(width), percent, lambda sizes: sizes * (100 - percent) // (100 + percent))
+    joined = components_of(texts, sets, expanded, partial(set_slices, width=width), percent, lambda sizes: sizes * (100 - percent) // (100 + percent))
     return with_components(sets, classes, joined).select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
