@@ -72,3 +72,10 @@ def test_numbers_beyond_doubles_are_missing(spark):
     body = BODIES[0].replace('"age": 45', '"age": "1e999"').replace('"wait_time_minutes": 30', '"wait_time_minutes": 1e999')
     row = req.parse_admission_requests(spark.createDataFrame([(1, T0, "dashboard", body)], schemas.ADMISSION_REQUESTS)).first()
     assert row["age"] is None and row["wait_time_minutes"] is None
+
+
+def test_choosing_valid_requests_parses_each_body_once(requests):
+    valid = req.validate_scoring_rows(req.parse_admission_requests(requests)).where("valid")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("variant" in line or "parse_json" in line for line in filters)
