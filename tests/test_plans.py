@@ -47,6 +47,12 @@ def test_cleaning_never_sorts_all_rows(spark, small_dir):
     assert (sum("hashpartitioning(source_file" in x for x in shuffles), len(shuffles)) == (3, 7)
 
 
+def test_range_checks_read_numbers_parsed_once(spark, small_dir):
+    plan = EncounterData(spark, small_dir).silver._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert any("age#" in line for line in filters) and not any("RLIKE" in line for line in filters)
+
+
 def test_scan_prunes_columns(spark, small_dir):
     data = EncounterData(spark, small_dir)
     plan = data.header_check._jdf.queryExecution().executedPlan().toString()
