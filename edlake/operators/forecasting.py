@@ -21,7 +21,8 @@ USUAL_HALF_LIFE = 56
 def daily_counts(silver: DataFrame, intake_files: DataFrame) -> DataFrame:
     """Encounters of every site on every date from its first to its last,
     with 0 where there are none."""
-    rows = silver.where("event_date is not null").join(intake_files.select("source_file", "site_code"), "source_file")
+    rows = silver.where("event_date is not null").join(
+        F.broadcast(intake_files.select("source_file", "site_code")), "source_file")
     counts = rows.groupBy("site_code", "event_date").agg(F.count("*").alias("actual"))
     span = counts.groupBy("site_code").agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
     days = span.select("site_code", "last", F.explode(F.sequence("first", "last")).alias("event_date"))

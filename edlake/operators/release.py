@@ -44,6 +44,6 @@ def deidentified(silver: DataFrame, key: bytes, least: int = LEAST_PATIENTS) ->
     for c in DEMOGRAPHICS:
         same = same & F.col(c).eqNullSafe(F.col(f"common_{c}"))
     suppressed = F.col("common").isNull()
-    return rows.join(common, same, "left").select(
+    return rows.join(F.broadcast(common), same, "left").select(
         keyed_token(key)(F.col("patient")).alias("patient_token"), *[F.when(~suppressed, F.col(c)).alias(c) for c in DEMOGRAPHICS],
         suppressed.alias("suppressed"), "department", "event_date", "event_hour", "wait_time_minutes", "satisfaction_score", "admitted")

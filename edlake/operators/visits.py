@@ -98,7 +98,8 @@ def waiting_room_census(silver: DataFrame, intake_files: DataFrame) -> DataFrame
     start = micros(F.coalesce("arrival_datetime", "event_datetime"))
     waits = silver.where(F.col("wait_time_minutes") <= LONGEST_WAIT_MINUTES).select(
         "source_file", start.alias("start"), F.round(F.col("wait_time_minutes") * 60 * _SECOND).cast("bigint").alias("length"))
-    waits = waits.where("start IS NOT NULL AND length > 0").join(intake_files.select("source_file", "site_code"), "source_file")
+    waits = waits.where("start IS NOT NULL AND length > 0").join(
+        F.broadcast(intake_files.select("source_file", "site_code")), "source_file")
     end = F.col("start") + F.col("length")
     hours = F.sequence(F.floor(F.col("start") / _HOUR), F.floor((end - 1) / _HOUR))
     parts = waits.withColumn("end", end).withColumn("hour", F.explode(hours)).select(

@@ -296,7 +296,7 @@ def site_intake_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _data(spark, data_dir)
     audit = intake_cleaning_audit(spark, data_dir)
     late = data.silver.where(F.col("event_datetime").isNotNull()).join(
-        data.intake_files.select("source_file", "received_at"), "source_file"
+        F.broadcast(data.intake_files.select("source_file", "received_at")), "source_file"
     ).groupBy("source_file").agg(
         F.count(F.when(profiling.lag_seconds("received_at", "event_datetime") > profiling.LATE_AFTER_SECONDS, 1))
         .alias("late_rows")

@@ -1,6 +1,7 @@
 """Plan checks: no Python in the hot path, pushed-down scans, broadcast
 joins for the small sides."""
 
+from edlake.operators import profiling
 from edlake.plans.context import EncounterData
 
 
@@ -42,9 +43,8 @@ def test_cleaning_never_sorts_all_rows(spark, small_dir):
     assert "SinglePartition" not in plan and "Window" not in plan
     assert "SortAggregate" not in plan
     shuffles = [line for line in plan.splitlines() if "- Exchange " in line]  # without those read again
-    # The rows and two reads of the manifest by file, the rows by all columns, both
-    # by delivery, and the manifest once more to number its deliveries.
-    assert (sum("hashpartitioning(source_file" in x for x in shuffles), len(shuffles)) == (3, 7)
+    # The rows by all columns, and the manifest to number its deliveries.
+    assert (sum("hashpartitioning(source_file" in x for x in shuffles), len(shuffles)) == (0, 2)
 
 
 def test_range_checks_read_numbers_parsed_once(spark, small_dir):
@@ -53,6 +53,20 @@ def test_range_checks_read_numbers_parsed_once(spark, small_dir):
     assert any("age#" in line for line in filters) and not any("RLIKE" in line for line in filters)
 
 
+def test_outliers_are_found_without_gathering_a_group(spark, small_dir):
+    limits = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    silver = EncounterData(spark, small_dir).silver
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = profiling.outlier_rows(silver, profiling.box_stats(silver))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+    gathered = [part for part in plan.split("Exchange ") if part.startswith("hashpartitioning(admitted")]
+    assert not any("patient_id" in part.split("HashAggregate")[0] for part in gathered)
+
+
 def test_scan_prunes_columns(spark, small_dir):
     data = EncounterData(spark, small_dir)
     plan = data.header_check._jdf.queryExecution().executedPlan().toString()
