@@ -57,3 +57,14 @@ def write_tables(manifest: DataFrame, encounter: DataFrame, folder: str,
     if requests is not None:
         requests.coalesce(1).write.mode("overwrite").parquet(f"{folder}/admission_requests.parquet")
     return folder
+
+
+def counted_reads(df):
+    """``df`` and a counter of how often its rows are read, all runs together."""
+    counter = df.sparkSession.sparkContext.accumulator(0)
+
+    def read(row):
+        counter.add(1)
+        return row
+
+    return df.sparkSession.createDataFrame(df.rdd.map(read), df.schema), counter

@@ -11,6 +11,7 @@ from edlake.operators import features as feat
 from edlake.operators.drift import feature_drift
 from edlake.operators.forecasting import volume_forecast
 from edlake.operators.release import deidentified
+from fixtures import counted_reads
 
 SILVER = ("patient_id string, gender string, race string, age double, department string, event_date date, event_hour int, "
           "wait_time_minutes double, satisfaction_score double, admitted int, intake_note string")
@@ -71,6 +72,15 @@ def test_drift_equals_plain_distances(spark):
         assert r.requests == 40 and r.drift == pytest.approx(plain_drift(month, rest, r.feature in feat.NUMERIC_FEATURES))
 
 
+def test_drift_reads_requests_and_training_rows_once(spark):
+    types = "age double, gender string, race string, department_id int, event_hour int, event_dayofweek int, wait_time_minutes double"
+    row = (40.0, "Female", "White", 3, 9, 1, 12.0)
+    asked, requests_read = counted_reads(spark.createDataFrame([(dt.datetime(2024, 3, 5), *row)] * 5, "received_at timestamp, " + types))
+    known, training_read = counted_reads(spark.createDataFrame([row] * 7, types))
+    assert {r.drift for r in feature_drift(asked, known).collect()} == {0.0}
+    assert (requests_read.value, training_read.value) == (5, 7)
+
+
 def history(site, days, busy):
     """A made-up site with more encounters on one weekday and none on another."""
     first = dt.date(2024, 1, 1)
