@@ -4,6 +4,7 @@ import pytest
 
 from edlake import schemas
 from edlake.operators import requests as req
+from fixtures import counted_reads
 
 T0 = dt.datetime(2024, 1, 1, 8, 0)
 
@@ -79,3 +80,15 @@ def test_choosing_valid_requests_parses_each_body_once(requests):
     plan = valid._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("variant" in line or "parse_json" in line for line in filters)
+
+
+def test_rejections_are_counted_in_one_pass(spark):
+    """The bodies are made up for the test."""
+    bodies = ["[]", "{}", '{"age": 200, "gender": "Female", "race": "White", "department_id": 1, "event_hour": 1, "event_dayofweek": 1, '
+              '"wait_time_minutes": 1}']
+    rows = spark.createDataFrame([(i, dt.datetime(2024, 5, 1, 7), "c", b) for i, b in enumerate(bodies)],
+                                 "request_id long, received_at timestamp, client string, body string")
+    counted, read = counted_reads(rows)
+    found = {r.field: (r.rejected_requests, r.total_requests) for r in req.request_rejections_summary(counted).collect()}
+    assert found["age"] == (2, 3) and found["body"] == (1, 3) and found["gender"] == (1, 3) and len(found) == 8
+    assert read.value == 3
