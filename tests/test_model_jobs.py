@@ -115,3 +115,8 @@ def test_time_split_trains_on_earlier_months_only(spark, small_dir):
         labelled = data.fact.where("admitted is not null and date_id is not null").count()
         assert whole["train_rows"] + whole["test_rows"] == labelled
         assert whole["brier_score"] == pytest.approx(sum(r["test_rows"] * r["brier_score"] for r in mine.values()) / whole["test_rows"])
+
+
+def test_parts_of_a_stored_split_are_read_without_a_shuffle(spark, served, capsys):
+    training.split_part(spark.read.parquet(served.split), "train").explain()
+    assert "Exchange" not in capsys.readouterr().out
