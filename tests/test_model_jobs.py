@@ -120,3 +120,11 @@ def test_time_split_trains_on_earlier_months_only(spark, small_dir):
 def test_parts_of_a_stored_split_are_read_without_a_shuffle(spark, served, capsys):
     training.split_part(spark.read.parquet(served.split), "train").explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_boosted_trees_split_categories_themselves(spark, served):
+    rows = spark.read.parquet(served.rows)
+    model = models.fit_boosted_trees(rows, trees=2, depth=2)
+    assert model.stages[-1].numFeatures == len(feat.TRAINING_COLUMNS) - 1
+    unseen = rows.limit(1).withColumn("gender", F.lit("not seen before"))
+    assert 0 <= models.predict(model, unseen).first()[models.PROBABILITY] <= 1
