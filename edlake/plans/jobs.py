@@ -41,26 +41,14 @@ def run_silver_job(data: EncounterData, out_root: str) -> SilverResult:
     rows of valid files, quarantine range-rejected rows and overwrite the
     silver Parquet table.
 
-    The deduplicated rows are written once to a staging table so that
-    silver and the reject table come from one shuffle instead of two.
+    Rejected rows are few and found before the deduplication, so both tables
+    are written without storing all deduplicated rows in between.
     """
     spark = data.spark
     rejected = intake.rejected_files(data.intake_files, data.encounter_intake)
     rejected_path = overwrite_parquet(rejected, f"{out_root}/quarantine/rejected_files")
-
-    staged_path = overwrite_parquet(data.deduplicated, f"{out_root}/staging/deduplicated")
-    staged = read_parquet(spark, staged_path)
-    rejects_path = overwrite_parquet(
-        staged.where(~cleaning.in_range()).select(
-            "patient_id", "source_file", "age", "wait_time_minutes", "satisfaction_score",
-            cleaning.rejection_reasons().alias("reasons"),
-        ),
-        f"{out_root}/quarantine/range_rejects",
-    )
-    silver_path = overwrite_parquet(
-        cleaning.silver_from_deduplicated(staged, data.missing_label),
-        f"{out_root}/{SILVER_TABLE}",
-    )
+    rejects_path = overwrite_parquet(cleaning.range_rejects(data.scan, data.intake_files), f"{out_root}/quarantine/range_rejects")
+    silver_path = overwrite_parquet(data.silver, f"{out_root}/{SILVER_TABLE}")
     silver = read_parquet(spark, silver_path, schemas.SILVER)
     counts = [(r["admitted"], r["rows"]) for r in label_counts(silver).collect()]
     total = sum(n for _, n in counts)

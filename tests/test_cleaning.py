@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import fixtures
 
@@ -92,6 +93,7 @@ def test_silver_job_writes_tables_and_counts(spark, scratch):
     again = jobs.run_silver_job(EncounterData(spark, d), f"{scratch}/out")
     assert again.row_count == 7
     assert spark.read.parquet(result.range_rejects_path).count() == 4
+    assert sorted(os.listdir(f"{scratch}/out")) == ["quarantine", "silver_encounters"]  # no copy of all rows
     stored = spark.read.parquet(result.silver_path)
     assert stored.schema == schemas.SILVER
 
