@@ -28,16 +28,17 @@ def keyed_token(key: bytes) -> Callable[[Column], Column]:
     return token
 
 
-def deidentified(silver: DataFrame, key: bytes, least: int = LEAST_PATIENTS) -> DataFrame:
+def deidentified(silver: DataFrame, key: bytes, least: int = LEAST_PATIENTS, seen: DataFrame | None = None) -> DataFrame:
     """Silver rows with a token for the patient, and without gender, race and age
     band where fewer than ``least`` patients share them. Notes, file names, ids
-    and times finer than the hour are left out."""
+    and times finer than the hour are left out. Patients are counted in ``seen``,
+    if given: rows with the same distinct values as silver that cost less to make."""
     if not key:
         raise ValueError("tokens need a secret key")
+    person = [unicode_trim("patient_id").alias("patient"), "gender", "race", (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band")]
     rows = silver.select(
-        unicode_trim("patient_id").alias("patient"), "gender", "race", (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"),
-        "department", "event_date", "event_hour", "wait_time_minutes", "satisfaction_score", "admitted")
-    patients = rows.where("patient is not null").select(*DEMOGRAPHICS, "patient").distinct()
+        *person, "department", "event_date", "event_hour", "wait_time_minutes", "satisfaction_score", "admitted")
+    patients = (rows if seen is None else seen.select(*person)).where("patient is not null").select(*DEMOGRAPHICS, "patient").distinct()
     common = patients.groupBy(*DEMOGRAPHICS).agg(F.count("*").alias("patients")).where(F.col("patients") >= least)
     common = common.select(*[F.col(c).alias(f"common_{c}") for c in DEMOGRAPHICS], F.lit(True).alias("common"))
     same = F.lit(True)

@@ -346,4 +346,6 @@ def deidentified_encounters(spark: SparkSession, data_dir: str, key: bytes | Non
     """Write and return the encounter table for research. Tables made with one
     secret ``key`` have the same tokens; without one, a new key is drawn and
     forgotten, so that the tokens fit no other table."""
-    return store_table(release.deidentified(_data(spark, data_dir).silver, key or secrets.token_bytes(32)), data_dir, "deidentified_encounters")
+    data = _data(spark, data_dir)
+    released = release.deidentified(data.silver, key or secrets.token_bytes(32), seen=data.silver_values)
+    return store_table(released, data_dir, "deidentified_encounters")

@@ -2,6 +2,7 @@
 joins for the small sides."""
 
 from edlake.operators import profiling
+from edlake.operators.release import deidentified
 from edlake.plans.context import EncounterData
 
 
@@ -47,6 +48,13 @@ def test_cleaning_never_sorts_all_rows(spark, small_dir):
     assert (sum("hashpartitioning(source_file" in x for x in shuffles), len(shuffles)) == (0, 2)
 
 
+def test_release_deduplicates_once(spark, small_dir):
+    data = EncounterData(spark, small_dir)
+    released = deidentified(data.silver, b"made up for the test", seen=data.silver_values)
+    assert released._jdf.queryExecution().optimizedPlan().toString().count("min(delivery") == 1
+    assert released.count() == data.silver.count()
+
+
 def test_range_checks_read_numbers_parsed_once(spark, small_dir):
     plan = EncounterData(spark, small_dir).silver._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
