@@ -26,6 +26,8 @@ END_ID = 1
 ROWS_PER_ENTRY = 1000
 #: Distinct words whose ids a Python worker remembers between batches.
 KNOWN_WORDS = 1_200_000
+#: Bytes of text that are encoded together, unless one text is longer.
+ENCODED_BYTES = 1 << 19
 
 #: Bytes of ASCII letters and digits, and of signs that end a word without
 #: being part of a special token's name.
@@ -80,7 +82,8 @@ class WordEncoder:
 
     def forget(self, end_id: int) -> None:
         """Start again with the end of a text as the only word."""
-        self.end_id, self.known = end_id, {}
+        # Hashes of the known words, ascending, and their numbers; the last is no word.
+        self.end_id, self.known, self.numbers = end_id, np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
         self.ids, self.ends = np.array([end_id], np.int32), np.array([0, 1], np.int64)
 
     def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +106,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(first text, end, ids, bounds of the texts' ids), ``end_id`` last in each."""
-        for at, to, words in word_slices(texts, most=1 << 21):
+        for at, to, words in word_slices(texts, most=ENCODED_BYTES):
             if len(self.known) > KNOWN_WORDS or end_id != self.end_id:
                 self.forget(end_id)
             _units(words)
@@ -114,15 +117,17 @@ class WordEncoder:
             order = np.argsort(hashes)
             new = np.ones(len(hashes), bool)
             new[1:] = hashes[order[1:]] != hashes[order[:-1]]
-            distinct = hashes[order[new]].tolist()
-            numbers = np.array([self.known.get(h, 0) for h in distinct], np.int64)
+            distinct = hashes[order[new]]
+            spot = np.searchsorted(self.known, distinct)
+            numbers = np.where(self.known[spot] == distinct, self.numbers[spot], 0)
             unknown = np.flatnonzero(numbers == 0)
             if len(unknown):
                 data, spots = words.data.tobytes(), order[new][unknown]
                 made = [data[a:b].decode() for a, b in zip(words.starts[spots].tolist(), words.ends[spots].tolist(), strict=True)]
                 ids, sizes = self.word_ids([w if "<" in w else w.lower() if w.isascii() else w for w in made])
                 numbers[unknown] = np.arange(len(unknown)) + len(self.ends) - 1
-                self.known.update((distinct[i], n) for i, n in zip(unknown.tolist(), numbers[unknown].tolist(), strict=True))
+                self.known = np.insert(self.known, spot[unknown], distinct[unknown])
+                self.numbers = np.insert(self.numbers, spot[unknown], numbers[unknown])
                 self.ids = np.concatenate([self.ids, ids])
                 self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
             # Word 0, the end of a text, follows the words of each.

@@ -4,10 +4,13 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from math import log10
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from edlake.llm.languages import fit_languages, label_languages
 from edlake.llm.mixing import mixed_times, source_targets
 from edlake.llm.quality import fit_quality, score_quality
 from edlake.llm.tables import new_folder
-from edlake.llm.token_files import read_token_files, with_checksum, write_token_files
+from edlake.llm.token_files import WordEncoder, read_token_files, with_checksum, write_token_files
 from edlake.llm.web_pages import page_blocks
 
 DOCS = "doc_id long, text string, lang string, source string, size int"
@@ -188,6 +191,21 @@ def test_mix_keeps_to_targets_and_reruns_agree(spark):
     assert len(first) == 2002 and all(abs(taken[s] - target[s]) <= 60 for s in target)
 
 
+def test_known_words_take_little_memory():
+    encoder = WordEncoder(Path(queries.tokenizer_file()).read_text(encoding="utf-8"))
+    # Made-up words, each in one text only.
+    texts = pa.array([" ".join(f"{chr(97 + i % 26)}{i}" for i in range(at, at + 1000)) for at in range(0, 60_000, 1000)])
+    for _ in encoder.encode(texts, 1):
+        pass
+    encoder.forget(1)  # what is kept for any text has been made by now
+    tracemalloc.start()
+    for _ in encoder.encode(texts, 1):
+        pass
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 60_000 * 80
+
+
 def test_token_files_hold_exact_ids(spark):
     from tokenizers import Tokenizer
 
