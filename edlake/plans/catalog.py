@@ -69,6 +69,11 @@ def intake_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(~cleaning.in_range(), 1)).alias("range_rejected"),
         F.count(F.when(cleaning.in_range(), 1)).alias("rows_kept"),
     )
+    return _file_audit(data, per_file)
+
+
+def _file_audit(data: EncounterData, per_file: DataFrame) -> DataFrame:
+    """The audit from each file's ``range_rejected`` and ``rows_kept``."""
     checked = data.header_check.select("source_file", "valid", F.col("data_rows").alias("rows_read"))
     joined = checked.join(per_file, "source_file", "left")
     rejected = F.when(F.col("valid"), F.coalesce("range_rejected", F.lit(0))).otherwise(0)
@@ -78,6 +83,7 @@ def intake_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("valid"), F.col("rows_read") - rejected - kept).otherwise(0).cast("bigint").alias("duplicates_removed"),
         rejected.cast("bigint").alias("range_rejected"),
         kept.cast("bigint").alias("rows_kept"),
+        *[c for c in per_file.columns if c == "late_rows"],
     )
 
 
@@ -290,22 +296,25 @@ def site_intake_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     duplicates removed, range rejects, rows kept in silver, and how many of
     the kept rows landed more than seven days after their event time.
 
-    Built from the per-file audit and the per-file lateness of silver rows;
-    both are one row per file before the final grouping.
+    One pass over the rows gives one row per file before the final grouping.
     """
     data = _data(spark, data_dir)
-    audit = intake_cleaning_audit(spark, data_dir)
-    late = data.silver.where(F.col("event_datetime").isNotNull()).join(
-        F.broadcast(data.intake_files.select("source_file", "received_at")), "source_file"
-    ).groupBy("source_file").agg(
-        F.count(F.when(profiling.lag_seconds("received_at", "event_datetime") > profiling.LATE_AFTER_SECONDS, 1))
-        .alias("late_rows")
+    received = data.intake_files.groupBy("source_file").agg(F.collect_list("received_at").alias("received"))
+    delivered = cleaning.delivery_order(data.intake_files).select("source_file", "delivery")
+    rows = cleaning.identified_rows(data.scan).join(F.broadcast(delivered), "source_file")
+    # Copies count for the file that came first.
+    rows = rows.groupBy("row_id", cleaning.in_range().alias("kept"), "event_datetime").agg(F.min("delivery").alias("delivery"))
+    late = F.size(F.filter("received", lambda at: profiling.lag_seconds(at, "event_datetime") > profiling.LATE_AFTER_SECONDS))
+    per_file = rows.join(F.broadcast(delivered.join(received, "source_file")), "delivery").groupBy("source_file").agg(
+        F.count(F.when(~F.col("kept"), 1)).alias("range_rejected"),
+        F.count(F.when(F.col("kept"), 1)).alias("rows_kept"),
+        F.sum(F.when(F.col("kept"), late)).alias("late_rows"),
     )
     files = data.intake_files.select(
         "source_file", "site_code", F.trunc(F.to_date("received_at"), "month").alias("month_start")
     )
-    per_file = files.join(audit, "source_file").join(late, "source_file", "left")
-    return per_file.groupBy("site_code", "month_start").agg(
+    audit = _file_audit(data, per_file)
+    return files.join(audit, "source_file").groupBy("site_code", "month_start").agg(
         F.count(F.lit(1)).alias("files"),
         F.count(F.when(~F.col("valid"), 1)).alias("invalid_files"),
         F.sum("rows_read").alias("rows_read"),

@@ -1,8 +1,12 @@
 """Plan checks: no Python in the hot path, pushed-down scans, broadcast
 joins for the small sides."""
 
-from edlake.operators import profiling
+import pytest
+from pyspark.sql import functions as F
+
+from edlake.operators import cleaning, profiling
 from edlake.operators.release import deidentified
+from edlake.plans import catalog
 from edlake.plans.context import EncounterData
 
 
@@ -55,6 +59,19 @@ def test_release_deduplicates_once(spark, small_dir):
     assert released.count() == data.silver.count()
 
 
+@pytest.mark.parametrize("query", [catalog.site_intake_quality])
+def test_columns_that_nobody_reads_are_not_shuffled(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("intake_note" in line for line in shuffles)
+
+
+def test_row_ids_tell_rows_apart(spark):
+    values = [("a", "b"), ("ab", ""), ("", "ab"), ("a", None), (None, "a"), (None, None), ("-", None), ("a1:b", None), ("é", "")]
+    rows = spark.createDataFrame(values * 2, "x string, y string").select(cleaning.row_id(("x", "y")).alias("id"))
+    assert sorted(r["n"] for r in rows.groupBy("id").agg(F.count("*").alias("n")).collect()) == [2] * len(values)
+
+
 def test_range_checks_read_numbers_parsed_once(spark, small_dir):
     plan = EncounterData(spark, small_dir).silver._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
