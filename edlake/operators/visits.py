@@ -57,6 +57,8 @@ def prior_utilisation(silver: DataFrame) -> DataFrame:
     apart = F.concat(F.lit(" "), F.pmod(F.xxhash64(*silver.columns), F.lit(1 << 16)).cast("string"))
     rows = silver.select("patient_id", "event_datetime", "department", "admitted", known.alias("known"),
                          F.when(known, patient).otherwise(apart).alias("key"), micros("event_datetime").alias("at"))
+    # Both windows find a patient's rows together, so these are shuffled once.
+    rows = rows.repartition("key")
     instant = Window.partitionBy("key", "at")
     rows = rows.withColumn("admissions", F.max(F.coalesce("admitted", F.lit(0))).over(instant)).withColumn(
         "first", F.row_number().over(instant.orderBy(F.lit(1))) == 1)

@@ -332,7 +332,8 @@ def readmissions_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def prior_utilisation_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.prior_utilisation(_data(spark, data_dir).silver)
+    return visits.prior_utilisation(
+        _data(spark, data_dir).silver_columns("patient_id", "event_datetime", "department", "admitted"))
 
 
 def wait_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
