@@ -241,7 +241,8 @@ def distinct_patients_per_department(spark: SparkSession, data_dir: str) -> Data
 
 
 def patient_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.patient_visit_counts(_data(spark, data_dir).silver)
+    return profiling.patient_visit_counts(
+        _data(spark, data_dir).silver_columns("patient_id", "event_datetime", "department", "admitted"))
 
 
 def rolling_7day_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def test_release_deduplicates_once(spark, small_dir):
     assert released.count() == data.silver.count()
 
 
-@pytest.mark.parametrize("query", [catalog.site_intake_quality, catalog.prior_utilisation_features])
+@pytest.mark.parametrize("query", [catalog.site_intake_quality, catalog.prior_utilisation_features, catalog.patient_visit_counts])
 def test_columns_that_nobody_reads_are_not_shuffled(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
