@@ -8,6 +8,7 @@ from edlake.operators import cleaning, profiling
 from edlake.operators.release import deidentified
 from edlake.plans import catalog
 from edlake.plans.context import EncounterData
+from edlake.plans.incremental import unseen_rows
 
 
 def executed_plan(df) -> str:
@@ -66,6 +67,16 @@ def test_columns_that_nobody_reads_are_not_shuffled(spark, small_dir, query):
     assert shuffles and not any("intake_note" in line for line in shuffles)
 
 
+def test_loaded_rows_are_compared_by_id(spark, small_dir):
+    rows = cleaning.parse_merged(EncounterData(spark, small_dir).scan)
+    unseen = unseen_rows(rows, rows.where("age = '40'"))
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert joins and all("row_id" in line and "patient_id" not in line for line in joins)
+    assert unseen.where("age = '40'").isEmpty()
+    assert unseen.count() == rows.where("age is null or age != '40'").count()
+
+
 def test_row_ids_tell_rows_apart(spark):
     values = [("a", "b"), ("ab", ""), ("", "ab"), ("a", None), (None, "a"), (None, None), ("-", None), ("a1:b", None), ("é", "")]
     rows = spark.createDataFrame(values * 2, "x string, y string").select(cleaning.row_id(("x", "y")).alias("id"))
