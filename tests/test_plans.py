@@ -1,12 +1,15 @@
 """Plan checks: no Python in the hot path, pushed-down scans, broadcast
 joins for the small sides."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from edlake.operators import cleaning, profiling
+from edlake import config
+from edlake.operators import cleaning, features, profiling
 from edlake.operators.release import deidentified
-from edlake.plans import catalog
+from edlake.plans import catalog, training
 from edlake.plans.context import EncounterData
 from edlake.plans.incremental import unseen_rows
 
@@ -107,3 +110,21 @@ def test_scan_prunes_columns(spark, small_dir):
     data = EncounterData(spark, small_dir)
     plan = data.header_check._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<source_file:string>" in plan
+
+
+def test_model_rows_shuffle_no_other_columns(spark, small_dir):
+    data = EncounterData(spark, small_dir)
+    columns = ["patient_id", "date_id", *features.TRAINING_COLUMNS]
+    rows = data.fact_columns(*columns)
+    for df in (rows, training.exploration_rows(data)):
+        shuffles = [x for x in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
+        assert shuffles and not any("intake_note" in x for x in shuffles)
+    assert rows.dtypes == data.fact.select(*columns).dtypes
+    assert Counter(rows.collect()) == Counter(data.fact.select(*columns).collect())
+
+
+def test_kept_rows_are_read_by_column(spark):
+    kept = config.cut_lineage(spark.range(5).selectExpr("id", "cast(id as string) as text", "cast(null as int) as n"))
+    plan = kept.select("id")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<id:bigint>" in plan
+    assert sorted(kept.collect()) == [(i, str(i), None) for i in range(5)]
